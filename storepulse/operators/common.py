@@ -51,3 +51,16 @@ def midpoint(df: DataFrame, col: str) -> int:
     if row is None or row["lo"] is None:
         return 0
     return (int(row["lo"]) + int(row["hi"]) + 1) // 2
+
+
+def split_loads(df: DataFrame, col: str, loads: int) -> list[DataFrame]:
+    """Split a table into ``loads`` consecutive ranges of a numeric column, as successive loads."""
+    if loads <= 1:
+        return [df]
+    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if row["lo"] is None:
+        return [df]
+    lo, hi = int(row["lo"]), int(row["hi"]) + 1
+    step = max(1, (hi - lo + loads - 1) // loads)
+    bounds = list(range(lo, hi, step)) + [hi]
+    return [df.where((F.col(col) >= a) & (F.col(col) < b)) for a, b in zip(bounds[:-1], bounds[1:])]

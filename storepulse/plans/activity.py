@@ -59,11 +59,6 @@ def dedup_stage_counts(spark: SparkSession, data_dir: str, cut: int | None = Non
     return act.dedup_stage_counts(log, cut, zone)
 
 
-def device_first_seen(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
-    """Every device's first active date and first start-up time."""
-    return act.device_first_seen(act.startups(startup_log(spark, data_dir), zone), zone)
-
-
 def new_devices(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
     """Devices first seen on ``d`` (default: the latest log date)."""
     starts = act.startups(startup_log(spark, data_dir))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import activity as act
 from storepulse.operators import logs as lg
-from storepulse.operators.common import check_date, first_per_key, latest_value, midpoint
+from storepulse.operators.common import check_date, first_per_key, latest_value, midpoint, split_loads
 from storepulse.schemas import DAU_COLUMNS
 from storepulse.session import new_workspace
-from storepulse.sinks.keyed_table import read_keyed, replace_partitions, upsert
+from storepulse.sinks.keyed_table import bucket_of, read_keyed, replace_partitions, upsert
 from storepulse.sources import read_table
 
 DAU_KEY = ["log_date", "mid"]
@@ -62,23 +62,11 @@ def dau_load(spark: SparkSession, data_dir: str, zone: str = "UTC", loads: int =
     """Run the DAU job over the start-up log in ``loads`` loads split by msg_id; read the table back."""
     log = read_table(spark, data_dir, "startup_log")
     table = new_workspace(spark, "dau") + "/table"
-    for part in _split_loads(log, "msg_id", loads):
+    for part in split_loads(log, "msg_id", loads):
         load_dau(spark, part, table, zone)
     return read_dau(spark, table)
 
 
-def _split_loads(df: DataFrame, col: str, loads: int) -> list[DataFrame]:
-    if loads <= 1:
-        return [df]
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if row["lo"] is None:
-        return [df]
-    lo, hi = int(row["lo"]), int(row["hi"]) + 1
-    step = max(1, (hi - lo + loads - 1) // loads)
-    bounds = list(range(lo, hi, step)) + [hi]
-    return [df.where((F.col(col) >= a) & (F.col(col) < b)) for a, b in zip(bounds[:-1], bounds[1:])]
-
-
 def dau_upsert(spark: SparkSession, data_dir: str, cut: int | None = None, zone: str = "UTC") -> DataFrame:
     """Upsert load A (msg_id < cut), then B, then B again; return the table."""
     log = read_table(spark, data_dir, "startup_log")
@@ -146,3 +134,33 @@ def dau_day_repair(spark: SparkSession, data_dir: str, d: str | None = None, zon
     d = d or latest_value(read_dau(spark, table).select("log_date"), "log_date")
     repair_dau_day(spark, read_archive(spark, work + "/archive"), table, d, zone)
     return read_dau_day(spark, table, d)
+
+
+FIRST_SEEN_BUCKETS = 64
+FIRST_SEEN_SCHEMA = "mid string, first_date string, first_ts bigint, bucket int"
+
+
+def load_first_seen(spark: SparkSession, startup_batch: DataFrame, table: str, zone: str = "UTC") -> dict:
+    """Upsert a load's devices into the first-seen table; an earlier start-up moves a device's date back.
+
+    The table is keyed by ``mid`` and partitioned by a hash bucket of it, so a
+    device never changes partition when its first date moves.
+    """
+    firsts = act.device_first_seen(act.startups(startup_batch, zone), zone)
+    firsts = firsts.withColumn("bucket", bucket_of(F.col("mid"), FIRST_SEEN_BUCKETS))
+    return upsert(spark, firsts, table, ["mid"], "bucket", [F.col("first_ts")])
+
+
+def read_first_seen(spark: SparkSession, table: str) -> DataFrame:
+    stored = read_keyed(spark, table, spark.createDataFrame([], FIRST_SEEN_SCHEMA).schema)
+    if stored is None:
+        return spark.createDataFrame([], FIRST_SEEN_SCHEMA).drop("bucket")
+    return stored.drop("bucket")
+
+
+def device_first_seen(spark: SparkSession, data_dir: str, zone: str = "UTC", loads: int = 2) -> DataFrame:
+    """Maintain the first-seen table over the start-up log in ``loads`` loads; read it back."""
+    table = new_workspace(spark, "first-seen") + "/table"
+    for part in split_loads(read_table(spark, data_dir, "startup_log"), "msg_id", loads):
+        load_first_seen(spark, part, table, zone)
+    return read_first_seen(spark, table)

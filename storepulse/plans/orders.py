@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import changes as ch
 from storepulse.operators import orders as od
-from storepulse.operators.common import midpoint
+from storepulse.operators.common import midpoint, split_loads
 from storepulse.schemas import ORDER_FIELDS, ORDER_TABLE_COLUMNS
 from storepulse.session import new_workspace
 from storepulse.sinks.keyed_table import bucket_of, read_keyed, upsert
@@ -60,10 +60,8 @@ def read_orders(spark: SparkSession, work: str) -> DataFrame:
 
 def order_load(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Run the order job over the feed in ``loads`` loads split by entry id; read the table back."""
-    from storepulse.plans.dau import _split_loads
-
     work = new_workspace(spark, "orders")
-    for part in _split_loads(changes(spark, data_dir), "entry_id", loads):
+    for part in split_loads(changes(spark, data_dir), "entry_id", loads):
         load_orders(spark, part, work)
     return read_orders(spark, work)
 
@@ -79,29 +77,6 @@ def order_upsert(spark: SparkSession, data_dir: str, cut: int | None = None) ->
     return read_orders(spark, work)
 
 
-def stream_orders(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Run the order job as a stream over the landed change feed; return the order table."""
-    work = new_workspace(spark, "order-stream")
-    query = start_order_stream(spark, data_dir, work, available_now=True, files_per_batch=files_per_batch)
-    query.awaitTermination()
-    return read_orders(spark, work)
-
-
-def start_order_stream(spark: SparkSession, source_dir: str, work: str, available_now: bool = False,
-                       files_per_batch: int | None = None):
-    """Start the streaming order job; each micro-batch upserts orders and rejects.
-
-    Production runs use the 5-second trigger; ``available_now`` drains what
-    has landed and stops. The checkpoint under ``work`` makes restarts resume.
-    """
-    stream = read_stream(spark, source_dir, "order_changes", files_per_batch=files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, _id: load_orders(spark, df, work)).option(
-        "checkpointLocation", work + "/checkpoint"
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
-
-
 def relay_batch(spark: SparkSession, change_batch: DataFrame, topic: str) -> dict:
     """Publish each inserted order row of a batch as one JSON message, keyed by feed position."""
     msgs = ch.record_texts(change_batch).select("entry_id", "row_no", F.col("record").alias("value"))
@@ -139,10 +114,8 @@ def merge_order_state(spark: SparkSession, change_batch: DataFrame, table: str)
 
 def order_state_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Merge the feed into current order state in ``loads`` loads; return live orders."""
-    from storepulse.plans.dau import _split_loads
-
     table = new_workspace(spark, "order-state") + "/table"
-    for part in _split_loads(changes(spark, data_dir), "entry_id", loads):
+    for part in split_loads(changes(spark, data_dir), "entry_id", loads):
         merge_order_state(spark, part, table)
     schema = ("id string, order_status string, operate_time string, total_amount string, create_time string, "
               "last_entry_id bigint, row_no int, deleted boolean, bucket int")
