@@ -25,11 +25,23 @@ def with_date_hour(messages: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def startups(startup_log: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Start-ups: one row per message with a device id, dated in ``zone``."""
-    rows = one_per_message(startup_log.where(F.col("mid").isNotNull()))
+    """Start-up messages with a device id, dated in ``zone``.
+
+    Redelivered copies are kept: every consumer is insensitive to them (the
+    earliest-row pick ties on ``msg_id`` between identical copies; seen sets,
+    first-seen minimums and sketches ignore repeats), which saves a full
+    shuffle of the log.
+    """
+    rows = startup_log.where(F.col("mid").isNotNull())
     return with_date_hour(rows, zone).withColumn("log_type", F.col("type"))
 
 
+def latest_log_date(startup_log: DataFrame, zone: str = "UTC") -> str | None:
+    """Most recent log date with a start-up: one scan of ``ts``, no shuffle."""
+    row = startup_log.where(F.col("mid").isNotNull()).agg(F.max("ts").alias("m")).select(log_date("m", zone)).first()
+    return None if row is None else row[0]
+
+
 def first_startup(starts: DataFrame) -> DataFrame:
     """Each device's earliest start-up per log date, with the whole row.
 

@@ -33,12 +33,17 @@ def entry_summary(order_changes: DataFrame) -> DataFrame:
     )
 
 
-def order_inserts(order_changes: DataFrame) -> DataFrame:
-    """Insert entries of the order table, matched exactly; all else is dropped."""
+def order_inserts(order_changes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Insert entries of the order table, matched exactly; all else is dropped.
+
+    The filter runs before the de-duplication, so only insert entries are
+    shuffled; callers that ignore repeats may skip it.
+    """
     is_insert = (
         (F.col("entry_type") == "ROWDATA") & (F.col("table_name") == ORDER_TABLE) & (F.col("event_type") == "INSERT")
     )
-    return entries(order_changes).where(is_insert)
+    inserts = order_changes.where(is_insert)
+    return entries(inserts) if dedupe else inserts
 
 
 def insert_counts(order_changes: DataFrame) -> DataFrame:
@@ -46,15 +51,15 @@ def insert_counts(order_changes: DataFrame) -> DataFrame:
     return order_inserts(order_changes).select("entry_id", row_count().alias("row_count"))
 
 
-def inserted_rows(order_changes: DataFrame) -> DataFrame:
+def inserted_rows(order_changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """(entry_id, row_no, after): one row per row an insert added, numbered from 0."""
-    ins = order_inserts(order_changes).select("entry_id", F.posexplode("rows").alias("row_no", "r"))
+    ins = order_inserts(order_changes, dedupe).select("entry_id", F.posexplode("rows").alias("row_no", "r"))
     return ins.select("entry_id", "row_no", F.col("r.after").alias("after"))
 
 
-def inserted_records(order_changes: DataFrame) -> DataFrame:
+def inserted_records(order_changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Inserted order records: entry_id, row_no, the after list and its text fields."""
-    rows = inserted_rows(order_changes)
+    rows = inserted_rows(order_changes, dedupe)
     return rows.select("entry_id", "row_no", "after", record_struct(F.col("after"), ORDER_FIELDS).alias("rec")).select(
         "entry_id", "row_no", "after", "rec.*"
     )

@@ -19,8 +19,15 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
 
 
 def one_per_message(df: DataFrame, id_col: str = "msg_id") -> DataFrame:
-    """Drop redelivered copies: rows sharing a message id are identical."""
-    return df.dropDuplicates([id_col])
+    """Drop redelivered copies.
+
+    Rows sharing ``id_col`` are identical copies, so a whole-row ``distinct``
+    is exact; it runs as a hash aggregate with map-side combine, where
+    ``dropDuplicates`` on the id alone would need a sort-based ``first()``.
+    Operators whose result ignores repeats (sets, minimums, earliest-row
+    picks tied on the id) skip this step altogether.
+    """
+    return df.distinct()
 
 
 def check_date(d: str) -> str:

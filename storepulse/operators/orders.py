@@ -83,8 +83,19 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
 
 
 def stored_orders(order_changes: DataFrame) -> DataFrame:
-    """The order table a full load of the feed produces: one row per id."""
-    return latest_per_id(prepared(inserted_records(order_changes))).select(*ORDER_TABLE_COLUMNS)
+    """The order table a full load of the feed produces: one row per id.
+
+    Redelivered entries need no separate pass: copies tie on (entry_id,
+    row_no) and are identical, so the latest-per-id pick keeps one of them.
+    """
+    records = inserted_records(order_changes, dedupe=False)
+    return latest_per_id(prepared(records)).select(*ORDER_TABLE_COLUMNS)
+
+
+def latest_create_date(order_changes: DataFrame) -> str | None:
+    """Most recent create date among storable orders, without ranking or de-duplication."""
+    ok = with_reason(inserted_records(order_changes, dedupe=False)).where(F.col("reason").isNull())
+    return ok.agg(F.max(of.create_date(F.col("create_time")))).first()[0]
 
 
 def order_state_changes(order_changes: DataFrame) -> DataFrame:

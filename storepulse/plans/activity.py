@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.operators import activity as act
 from storepulse.operators import alerts as al
-from storepulse.operators.common import check_date, latest_value, midpoint, one_per_message
+from storepulse.operators.common import check_date, midpoint, one_per_message
 from storepulse.sources import read_table
 
 
@@ -20,11 +20,6 @@ def dau(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     return act.dau_rows(startup_log(spark, data_dir), zone)
 
 
-def latest_log_date(dau_rows: DataFrame) -> str | None:
-    """The most recent log date that has DAU rows: the report's default 'today'."""
-    return latest_value(dau_rows, "log_date")
-
-
 def first_startup(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Each device's earliest start-up per log date."""
     return dau(spark, data_dir, zone)
@@ -61,9 +56,9 @@ def dedup_stage_counts(spark: SparkSession, data_dir: str, cut: int | None = Non
 
 def new_devices(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
     """Devices first seen on ``d`` (default: the latest log date)."""
-    starts = act.startups(startup_log(spark, data_dir))
-    d = check_date(d or latest_value(starts, "log_date"))
-    return act.new_device_count(act.device_first_seen(starts), d)
+    log = startup_log(spark, data_dir)
+    d = check_date(d or act.latest_log_date(log))
+    return act.new_device_count(act.device_first_seen(act.startups(log)), d)
 
 
 def late_startups(spark: SparkSession, data_dir: str, delay_minutes: int = 10) -> DataFrame:

@@ -41,7 +41,7 @@ def entry_block(col: str = "entry_id"):
 
 def load_orders(spark: SparkSession, change_batch: DataFrame, work: str) -> dict:
     """Upsert one batch of change entries into ``work``/orders; rejects into ``work``/rejects."""
-    records = ch.inserted_records(change_batch).checkpoint(eager=True)
+    records = ch.inserted_records(change_batch, dedupe=False).checkpoint(eager=True)
     bad = od.rejected(records).withColumn("block", entry_block())
     upsert(spark, bad, work + "/rejects", RECORD_KEY, "block", [F.col("entry_id")])
     good = od.prepared(records)

@@ -15,7 +15,7 @@ from storepulse.operators import activity as act
 from storepulse.operators import orders as od
 from storepulse.operators import reports as rp
 from storepulse.operators import sales as sl
-from storepulse.operators.common import check_date, latest_value
+from storepulse.operators.common import check_date
 from storepulse.sources import read_table
 
 
@@ -31,57 +31,57 @@ def _first_seen(spark, data_dir):
     return act.device_first_seen(act.startups(read_table(spark, data_dir, "startup_log")))
 
 
-def _day(d: str | None, df: DataFrame, col: str) -> str:
-    return check_date(d or latest_value(df, col) or "1970-01-01")
+def _dau_day(spark, data_dir, d: str | None) -> str:
+    """``d``, or the latest log date: one aggregate over ``ts``, no shuffle."""
+    return check_date(d or act.latest_log_date(read_table(spark, data_dir, "startup_log")) or "1970-01-01")
 
 
-def _metric_inputs(spark, data_dir, metric):
+def _order_day(spark, data_dir, d: str | None) -> str:
+    """``d``, or the latest create date of a storable order."""
+    return check_date(d or od.latest_create_date(read_table(spark, data_dir, "order_changes")) or "1970-01-01")
+
+
+def _metric_inputs(spark, data_dir, metric, d):
     rp.check_metric(metric)
     if metric == "dau":
-        dau = _dau(spark, data_dir)
-        return dau, None, (dau, "log_date")
-    orders = _orders(spark, data_dir)
-    return None, orders, (orders, "create_date")
+        return _dau(spark, data_dir), None, _dau_day(spark, data_dir, d)
+    return None, _orders(spark, data_dir), _order_day(spark, data_dir, d)
 
 
 def dau_total(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
-    dau = _dau(spark, data_dir)
-    return rp.dau_total(dau, _day(d, dau, "log_date"))
+    return rp.dau_total(_dau(spark, data_dir), _dau_day(spark, data_dir, d))
 
 
 def dau_hourly(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
-    dau = _dau(spark, data_dir)
-    return rp.dau_hourly(dau, _day(d, dau, "log_date"))
+    return rp.dau_hourly(_dau(spark, data_dir), _dau_day(spark, data_dir, d))
 
 
 def order_amount_total(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
-    orders = _orders(spark, data_dir)
-    return rp.order_amount_total(orders, _day(d, orders, "create_date"))
+    return rp.order_amount_total(_orders(spark, data_dir), _order_day(spark, data_dir, d))
 
 
 def order_amount_hourly(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
-    orders = _orders(spark, data_dir)
-    return rp.order_amount_hourly(orders, _day(d, orders, "create_date"))
+    return rp.order_amount_hourly(_orders(spark, data_dir), _order_day(spark, data_dir, d))
 
 
 def hourly_map(spark: SparkSession, data_dir: str, metric: str = "dau", d: str | None = None) -> DataFrame:
-    dau, orders, (src, col) = _metric_inputs(spark, data_dir, metric)
-    return rp.hourly_map(metric, _day(d, src, col), dau, orders)
+    dau, orders, day = _metric_inputs(spark, data_dir, metric, d)
+    return rp.hourly_map(metric, day, dau, orders)
 
 
 def realtime_hour(spark: SparkSession, data_dir: str, metric: str = "dau", d: str | None = None) -> DataFrame:
-    dau, orders, (src, col) = _metric_inputs(spark, data_dir, metric)
-    return rp.hourly_by_day(metric, _day(d, src, col), dau, orders)
+    dau, orders, day = _metric_inputs(spark, data_dir, metric, d)
+    return rp.hourly_by_day(metric, day, dau, orders)
 
 
 def hourly_zero_fill(spark: SparkSession, data_dir: str, metric: str = "dau", d: str | None = None) -> DataFrame:
-    dau, orders, (src, col) = _metric_inputs(spark, data_dir, metric)
-    return rp.hourly_zero_fill(spark, metric, _day(d, src, col), dau, orders)
+    dau, orders, day = _metric_inputs(spark, data_dir, metric, d)
+    return rp.hourly_zero_fill(spark, metric, day, dau, orders)
 
 
 def realtime_total(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
-    dau = _dau(spark, data_dir)
-    return rp.realtime_total(_day(d, dau, "log_date"), dau, _first_seen(spark, data_dir), _orders(spark, data_dir))
+    day = _dau_day(spark, data_dir, d)
+    return rp.realtime_total(day, _dau(spark, data_dir), _first_seen(spark, data_dir), _orders(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
