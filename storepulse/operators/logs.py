@@ -31,7 +31,12 @@ def parsed_lines(log_lines: DataFrame) -> DataFrame:
 
 def accepted(log_lines: DataFrame) -> DataFrame:
     """Accepted lines with their ``topic``, receive ``log_date``, ``ts`` and stamped ``value``."""
-    ok = parsed_lines(log_lines).where(F.col("reason").isNull())
+    return accepted_from_parsed(parsed_lines(log_lines))
+
+
+def accepted_from_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`accepted` over lines already passed through :func:`parsed_lines`."""
+    ok = parsed.where(F.col("reason").isNull())
     return ok.select(
         "line_id",
         "recv_ts",
@@ -45,8 +50,12 @@ def accepted(log_lines: DataFrame) -> DataFrame:
 
 def rejects(log_lines: DataFrame) -> DataFrame:
     """Lines that are not one JSON object, unchanged, with the reason."""
-    bad = parsed_lines(log_lines).where(F.col("reason").isNotNull())
-    return bad.select("line_id", "recv_ts", "body", "reason")
+    return rejects_from_parsed(parsed_lines(log_lines))
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`rejects` over lines already passed through :func:`parsed_lines`."""
+    return parsed.where(F.col("reason").isNotNull()).select("line_id", "recv_ts", "body", "reason")
 
 
 def stamped(log_lines: DataFrame) -> DataFrame:

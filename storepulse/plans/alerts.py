@@ -50,9 +50,10 @@ def alert_per_minute(spark: SparkSession, data_dir: str, length_ms: int = al.DEF
 
 def store_alerts(spark: SparkSession, alerts: DataFrame, store: str) -> dict:
     """Upsert alerts into the keyed store (last write wins) and their JSON lines into the alert log."""
-    dated = alerts.withColumn("day", log_date("ts", "UTC"))
+    # Materialise the batch once; both stores read the same rows.
+    dated = alerts.withColumn("day", log_date("ts", "UTC")).checkpoint(eager=True)
     counts = upsert(spark, dated, store + "/alerts", ["alert_id"], "day", [F.col("ts").desc()], batch_wins=True)
-    lines = al.alert_line(dated).join(dated.select("alert_id", "day"), "alert_id")
+    lines = dated.select("alert_id", al.alert_json(dated).alias("line"), "day")
     upsert(spark, lines, store + "/alert_log", ["alert_id"], "day", [F.col("alert_id")], fmt="json", batch_wins=True)
     return counts
 

@@ -52,7 +52,10 @@ def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_lines(spark: SparkSession, lines: DataFrame, archive: str) -> dict:
     """Upsert the stamped accepted lines into the day-partitioned JSON archive."""
-    acc = lg.accepted(lines)
+    return archive_accepted(spark, lg.accepted(lines), archive)
+
+
+def archive_accepted(spark: SparkSession, acc: DataFrame, archive: str) -> dict:
     rows = acc.select("line_id", F.parse_json("value").alias("log"), "log_date")
     return upsert(spark, rows, archive, LINE_KEY, "log_date", by_line(), fmt="json")
 
@@ -68,13 +71,14 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 def collect_batch(spark: SparkSession, lines: DataFrame, out: str) -> None:
     """One collector batch: archive, publish to both topics, quarantine rejects."""
-    lines = lines.checkpoint(eager=True)
-    archive_lines(spark, lines, out + "/archive")
-    acc = lg.accepted(lines)
+    # Parse every body once; all four outputs read the parsed batch.
+    parsed = lg.parsed_lines(lines).checkpoint(eager=True)
+    acc = lg.accepted_from_parsed(parsed)
+    archive_accepted(spark, acc, out + "/archive")
     for topic in TOPICS:
         msgs = acc.where(F.col("topic") == topic).select("line_id", "ts", "value", "log_date")
         upsert(spark, msgs, f"{out}/topics/{topic}", LINE_KEY, "log_date", by_line())
-    bad = lg.rejects(lines).withColumn("log_date", utc_date_of_instant("recv_ts"))
+    bad = lg.rejects_from_parsed(parsed).withColumn("log_date", utc_date_of_instant("recv_ts"))
     upsert(spark, bad, out + "/rejects", LINE_KEY, "log_date", by_line())
 
 

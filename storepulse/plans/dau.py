@@ -35,7 +35,7 @@ def load_dau(spark: SparkSession, startup_batch: DataFrame, table: str, zone: st
     """
     rows_in = startup_batch.count()
     firsts = act.first_startup_with_id(act.startups(startup_batch, zone))
-    counts = upsert(spark, firsts, table, DAU_KEY, "log_date", earliest())
+    counts = upsert(spark, firsts, table, DAU_KEY, "log_date", earliest(), count_keys=True)
     return {"rows_in": rows_in, "after_first": counts["keys"], "after_unseen": counts["new_keys"]}
 
 

@@ -47,52 +47,54 @@ def upsert(
     prefer: list[Column],
     fmt: str = "parquet",
     batch_wins: bool = False,
+    count_keys: bool = False,
 ) -> dict:
     """Merge ``batch`` into the table at ``path``; per key the row first in ``prefer`` wins.
 
     With ``batch_wins`` a batch row replaces a stored row of the same key
     whatever ``prefer`` says (last write wins); ``prefer`` then only orders
-    rows inside the batch. Returns the keys offered and the keys that were
-    not stored before. An empty batch writes nothing.
+    rows inside the batch. With ``count_keys`` the result also counts the
+    keys offered and those not stored before (one extra aggregation). An
+    empty batch writes nothing.
     """
     reduced = first_per_key(batch, key, prefer).checkpoint(eager=True)
     parts = touched_partitions(reduced, partition_col)
+    counts = {"partitions": len(parts)}
     if not parts:
-        return {"keys": 0, "new_keys": 0}
+        return counts | ({"keys": 0, "new_keys": 0} if count_keys else {})
     stored = read_keyed(spark, path, reduced.schema, fmt)
     if stored is None:
-        merged = reduced
-        flagged = reduced.select(*key, F.lit(False).alias("_stored"))
+        if count_keys:
+            n = reduced.count()
+            counts |= {"keys": n, "new_keys": n}
+        _overwrite_partitions(reduced, path, partition_col, fmt)
+        return counts
+    existing = stored.where(F.col(partition_col).isin(parts)).select(*reduced.columns)
+    if batch_wins:
+        both = existing.withColumn("_src", F.lit(0)).unionByName(reduced.withColumn("_src", F.lit(1)))
+        merged = first_per_key(both, key, [F.col("_src").desc()]).drop("_src")
     else:
-        existing = stored.where(F.col(partition_col).isin(parts)).select(*reduced.columns)
-        if batch_wins:
-            both = existing.withColumn("_src", F.lit(0)).unionByName(reduced.withColumn("_src", F.lit(1)))
-            merged = first_per_key(both, key, [F.col("_src").desc()]).drop("_src")
-        else:
-            merged = first_per_key(existing.unionByName(reduced), key, prefer)
-        flagged = existing.select(*key, F.lit(True).alias("_stored")).unionByName(
-            reduced.select(*key, F.lit(False).alias("_stored"))
-        )
-    counts = flagged.groupBy(*key).agg(F.max("_stored").alias("was"), F.count_if(~F.col("_stored")).alias("offered"))
-    row = counts.agg(
-        F.count_if(F.col("offered") > 0).alias("keys"),
-        F.count_if((F.col("offered") > 0) & ~F.col("was")).alias("new_keys"),
-    ).first()
-    merged = merged.checkpoint(eager=True)
+        merged = first_per_key(existing.unionByName(reduced), key, prefer)
+    if count_keys:
+        new_keys = reduced.select(*key).join(existing.select(*key), key, "left_anti").count()
+        counts |= {"keys": reduced.count(), "new_keys": new_keys}
+    _overwrite_partitions(merged.checkpoint(eager=True), path, partition_col, fmt)
+    return counts
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str, fmt: str) -> None:
     (
-        merged.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
         .save(path)
     )
-    return {"keys": int(row["keys"]), "new_keys": int(row["new_keys"])}
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Replace whole partitions with ``rows``; partitions absent from ``rows`` stay as they were."""
-    rows = rows.checkpoint(eager=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).format(fmt).save(path)
+    _overwrite_partitions(rows.checkpoint(eager=True), path, partition_col, fmt)
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
