@@ -127,22 +127,29 @@ def late_startups(startup_log: DataFrame, delay_minutes: int = 10) -> DataFrame:
     """Per UTC date: messages, late messages and the largest shortfall.
 
     Arrival order is ``msg_id`` order. A message is late when its ``ts`` is
-    below the greatest earlier ``ts`` minus the delay; the shortfall is how far
-    below that bound it falls. The running maximum is computed in blocks of
-    ``msg_id``: a per-block maximum, an exclusive prefix over the (few) block
-    rows, then a running maximum inside each block, so no single task ever
-    sees the whole stream.
+    below the greatest ``ts`` of messages with smaller ids, minus the delay;
+    the shortfall is how far below that bound it falls.
+
+    The running maximum is computed in blocks of ``msg_id``: a per-block
+    maximum, an exclusive prefix over the (few) block rows, then a running
+    maximum inside each block, so no task ever sees the whole stream. Inside
+    a block the frame is a RANGE over ``msg_id`` ending just below the row's
+    own id, which leaves out the message's own redelivered copies; the copies
+    are then dropped with ``lag`` over the same window, so de-duplication
+    costs no extra shuffle.
     """
     delay_ms = int(delay_minutes) * 60_000
-    msgs = one_per_message(startup_log.select("msg_id", "ts")).withColumn(
-        "block", F.floor(F.col("msg_id") / F.lit(LATENESS_BLOCK))
-    )
+    msgs = startup_log.select("msg_id", "ts").withColumn("block", F.floor(F.col("msg_id") / F.lit(LATENESS_BLOCK)))
     block_max = msgs.groupBy("block").agg(F.max("ts").alias("block_max"))
     before_block = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_prefix = block_max.select("block", F.max("block_max").over(before_block).alias("prefix_max"))
-    in_block = Window.partitionBy("block").orderBy("msg_id").rowsBetween(Window.unboundedPreceding, -1)
-    progress = msgs.join(block_prefix, "block", "left").withColumn(
-        "progress", F.greatest(F.col("prefix_max"), F.max("ts").over(in_block))
+    by_id = Window.partitionBy("block").orderBy("msg_id")
+    earlier_ids = by_id.rangeBetween(Window.unboundedPreceding, -1)
+    progress = (
+        msgs.join(block_prefix, "block", "left")
+        .withColumn("progress", F.greatest(F.col("prefix_max"), F.max("ts").over(earlier_ids)))
+        .withColumn("copy", F.lag("msg_id").over(by_id) == F.col("msg_id"))
+        .where(~F.coalesce(F.col("copy"), F.lit(False)))
     )
     shortfall = F.col("progress") - F.lit(delay_ms) - F.col("ts")
     flagged = progress.withColumn("shortfall", F.when(shortfall > 0, shortfall))

@@ -83,8 +83,12 @@ def upsert(
 
 
 def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str, fmt: str) -> None:
+    # Rebalance on the partition column: each partition folder gets a few
+    # files instead of one per task, and AQE splits an oversized partition
+    # across tasks instead of sending it all to one.
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
