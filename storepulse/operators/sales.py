@@ -118,17 +118,38 @@ def _with_share(rows: DataFrame) -> DataFrame:
 def search_reply(matched: DataFrame, offset: int = 0, size: int = 10) -> DataFrame:
     """The dashboard's whole sale search reply as one row.
 
-    total, the page rows, and the age and gender slices. Each part is a
-    one-row aggregate; they are unioned and folded, so no join is needed.
+    total, the page rows, and the age and gender slices. The counts of all
+    slices come from one aggregate over the matched rows and the page from a
+    top-k; the two one-row parts are unioned and folded, so no join is needed
+    and the matched rows are read twice, not four times.
     """
     page = sale_page(matched, offset, size)
     detail = page.agg(F.array_sort(F.collect_list(F.struct(*page.columns))).alias("detail"))
-    ages = age_share(matched).agg(F.collect_list(F.struct("name", "value", "share")).alias("age_share"))
-    genders = gender_share(matched).agg(F.collect_list(F.struct("gender", "name", "value", "share")).alias("gender_share"))
-    total = matched.agg(F.count(F.lit(1)).alias("total"))
-    parts = total.unionByName(detail, allowMissingColumns=True).unionByName(ages, allowMissingColumns=True).unionByName(
-        genders, allowMissingColumns=True
+    age, g = F.col("user_age"), F.col("user_gender")
+    counts = matched.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(age < 20).alias("b0"),
+        F.count_if((age >= 20) & (age <= 30)).alias("b1"),
+        F.count_if(age > 30).alias("b2"),
+        *[F.count_if(g == F.lit(code)).alias(f"g_{code}") for code, _ in GENDERS],
+    )
+
+    def share(c):
+        return F.when(F.col("total") > 0, F.col(c) / F.col("total")).otherwise(F.lit(0.0)).cast("double")
+
+    slices = counts.select(
+        "total",
+        F.array(*[
+            F.struct(F.lit(name).alias("name"), F.col(f"b{i}").alias("value"), share(f"b{i}").alias("share"))
+            for i, name in enumerate(AGE_BANDS)
+        ]).alias("age_share"),
+        F.array(*[
+            F.struct(F.lit(code).alias("gender"), F.lit(name).alias("name"), F.col(f"g_{code}").alias("value"),
+                     share(f"g_{code}").alias("share"))
+            for code, name in GENDERS
+        ]).alias("gender_share"),
     )
+    parts = slices.unionByName(detail, allowMissingColumns=True)
     return parts.agg(
         F.max("total").alias("total"),
         F.first("detail", ignorenulls=True).alias("detail"),

@@ -21,7 +21,8 @@ from storepulse.sinks.keyed_table import read_keyed, upsert
 from storepulse.sources import read_table
 
 ALERT_SCHEMA = "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint, day string"
-LINE_SCHEMA = "alert_id string, line string, day string"
+LINE_SCHEMA = ("alert_id string, mid string, uids array<string>, itemIds array<string>, events array<string>, "
+               "ts bigint, day string")
 
 
 def _events(spark, data_dir):
@@ -53,7 +54,8 @@ def store_alerts(spark: SparkSession, alerts: DataFrame, store: str) -> dict:
     # Materialise the batch once; both stores read the same rows.
     dated = alerts.withColumn("day", log_date("ts", "UTC")).checkpoint(eager=True)
     counts = upsert(spark, dated, store + "/alerts", ["alert_id"], "day", [F.col("ts").desc()], batch_wins=True)
-    lines = dated.select("alert_id", al.alert_json(dated).alias("line"), "day")
+    # The alert log holds one JSON object per line: the alert id and the alert's fields.
+    lines = dated.select("alert_id", "mid", "uids", F.col("item_ids").alias("itemIds"), "events", "ts", "day")
     upsert(spark, lines, store + "/alert_log", ["alert_id"], "day", [F.col("alert_id")], fmt="json", batch_wins=True)
     return counts
 
@@ -66,10 +68,11 @@ def read_alerts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_alert_log(spark: SparkSession, store: str) -> DataFrame:
+    """(alert_id, line) of every alert in the alert log, the line as JSON text."""
     stored = read_keyed(spark, store + "/alert_log", spark.createDataFrame([], LINE_SCHEMA).schema, "json")
     if stored is None:
         return spark.createDataFrame([], "alert_id string, line string")
-    return stored.select("alert_id", "line")
+    return stored.select("alert_id", F.to_json(F.struct("mid", "uids", "itemIds", "events", "ts")).alias("line"))
 
 
 def coupon_alert_scan(spark: SparkSession, data_dir: str, length_ms: int = al.DEFAULT_LENGTH_MS,

@@ -58,13 +58,22 @@ def read_dau_day(spark: SparkSession, table: str, d: str) -> DataFrame:
     return read_dau(spark, table).where(F.col("log_date") == F.lit(check_date(d)))
 
 
-def dau_load(spark: SparkSession, data_dir: str, zone: str = "UTC", loads: int = 2) -> DataFrame:
-    """Run the DAU job over the start-up log in ``loads`` loads split by msg_id; read the table back."""
+def dau_load(spark: SparkSession, data_dir: str, zone: str = "UTC", loads: int = 1) -> DataFrame:
+    """Run the DAU job over the start-up log in ``loads`` loads split by msg_id; read the table back.
+
+    Each load's counts (rows in, after in-load first-per-device, after
+    dropping stored keys) are kept beside the table in ``load_counts``.
+    """
     log = read_table(spark, data_dir, "startup_log")
-    table = new_workspace(spark, "dau") + "/table"
-    for part in split_loads(log, "msg_id", loads):
-        load_dau(spark, part, table, zone)
-    return read_dau(spark, table)
+    work = new_workspace(spark, "dau")
+    counts = []
+    for n, part in enumerate(split_loads(log, "msg_id", loads)):
+        counts.append((n, *[int(v) for v in load_dau(spark, part, work + "/table", zone).values()]))
+    spark.createDataFrame(counts, LOAD_COUNTS_SCHEMA).write.mode("overwrite").parquet(work + "/load_counts")
+    return read_dau(spark, work + "/table")
+
+
+LOAD_COUNTS_SCHEMA = "load bigint, rows_in bigint, after_first bigint, after_unseen bigint"
 
 
 def dau_upsert(spark: SparkSession, data_dir: str, cut: int | None = None, zone: str = "UTC") -> DataFrame:
@@ -158,7 +167,7 @@ def read_first_seen(spark: SparkSession, table: str) -> DataFrame:
     return stored.drop("bucket")
 
 
-def device_first_seen(spark: SparkSession, data_dir: str, zone: str = "UTC", loads: int = 2) -> DataFrame:
+def device_first_seen(spark: SparkSession, data_dir: str, zone: str = "UTC", loads: int = 1) -> DataFrame:
     """Maintain the first-seen table over the start-up log in ``loads`` loads; read it back."""
     table = new_workspace(spark, "first-seen") + "/table"
     for part in split_loads(read_table(spark, data_dir, "startup_log"), "msg_id", loads):

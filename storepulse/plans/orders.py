@@ -58,7 +58,7 @@ def read_orders(spark: SparkSession, work: str) -> DataFrame:
     return stored.select(*ORDER_TABLE_COLUMNS)
 
 
-def order_load(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+def order_load(spark: SparkSession, data_dir: str, loads: int = 1) -> DataFrame:
     """Run the order job over the feed in ``loads`` loads split by entry id; read the table back."""
     work = new_workspace(spark, "orders")
     for part in split_loads(changes(spark, data_dir), "entry_id", loads):
@@ -112,7 +112,7 @@ def merge_order_state(spark: SparkSession, change_batch: DataFrame, table: str)
     return upsert(spark, latest, table, ["id"], "bucket", [F.col("last_entry_id").desc(), F.col("row_no").desc()])
 
 
-def order_state_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
+def order_state_merge(spark: SparkSession, data_dir: str, loads: int = 1) -> DataFrame:
     """Merge the feed into current order state in ``loads`` loads; return live orders."""
     table = new_workspace(spark, "order-state") + "/table"
     for part in split_loads(changes(spark, data_dir), "entry_id", loads):

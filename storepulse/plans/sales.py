@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storepulse.operators import orders as od
 from storepulse.operators import sales as sl
-from storepulse.operators.common import check_date, latest_value
+from storepulse.operators.common import check_date
 from storepulse.session import new_workspace
 from storepulse.sources import read_table
 
@@ -24,15 +25,25 @@ def detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sale detail table, written partitioned by ``dt``, and read it back."""
     table = new_workspace(spark, "sale-detail") + "/table"
-    detail(spark, data_dir).write.mode("overwrite").partitionBy("dt").parquet(table)
-    schema = detail(spark, data_dir).schema
+    rows = detail(spark, data_dir)
+    rows.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(table)
+    schema = rows.schema
     return spark.read.schema(schema).parquet(table).select(*sl.SALE_COLUMNS)
 
 
+def latest_sale_date(spark: SparkSession, data_dir: str) -> str | None:
+    """Most recent date of a sale row: stored orders that some order line names.
+
+    Only the order ids of the lines are needed, not the buyer and item joins.
+    """
+    orders = od.stored_orders(read_table(spark, data_dir, "order_changes"))
+    line_orders = read_table(spark, data_dir, "order_lines").select(F.col("order_id").cast("string").alias("id"))
+    return orders.join(line_orders, "id", "left_semi").agg(F.max("create_date")).first()[0]
+
+
 def _matched(spark, data_dir, d, keyword):
-    rows = detail(spark, data_dir)
-    d = check_date(d or latest_value(rows, "dt") or "1970-01-01")
-    return sl.sale_search(rows, d, keyword)
+    d = check_date(d or latest_sale_date(spark, data_dir) or "1970-01-01")
+    return sl.sale_search(detail(spark, data_dir), d, keyword)
 
 
 def sale_search(spark: SparkSession, data_dir: str, d: str | None = None, keyword: str = "") -> DataFrame:
