@@ -57,7 +57,7 @@ def archive_lines(spark: SparkSession, lines: DataFrame, archive: str) -> dict:
 
 def archive_accepted(spark: SparkSession, acc: DataFrame, archive: str) -> dict:
     rows = acc.select("line_id", F.parse_json("value").alias("log"), "log_date")
-    return upsert(spark, rows, archive, LINE_KEY, "log_date", by_line(), fmt="json")
+    return upsert(spark, rows, archive, LINE_KEY, "log_date", by_line(), fmt="json", compare_cols=["line_id"])
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -77,9 +77,9 @@ def collect_batch(spark: SparkSession, lines: DataFrame, out: str) -> None:
     archive_accepted(spark, acc, out + "/archive")
     for topic in TOPICS:
         msgs = acc.where(F.col("topic") == topic).select("line_id", "ts", "value", "log_date")
-        upsert(spark, msgs, f"{out}/topics/{topic}", LINE_KEY, "log_date", by_line())
+        upsert(spark, msgs, f"{out}/topics/{topic}", LINE_KEY, "log_date", by_line(), compare_cols=["line_id"])
     bad = lg.rejects_from_parsed(parsed).withColumn("log_date", utc_date_of_instant("recv_ts"))
-    upsert(spark, bad, out + "/rejects", LINE_KEY, "log_date", by_line())
+    upsert(spark, bad, out + "/rejects", LINE_KEY, "log_date", by_line(), compare_cols=["line_id"])
 
 
 def read_topic(spark: SparkSession, out: str, topic: str) -> DataFrame:
@@ -131,6 +131,6 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     acc = lg.accepted(lines).checkpoint(eager=True)
     for topic in TOPICS:
         msgs = acc.where(F.col("topic") == topic).select("line_id", "ts", "value", "log_date")
-        upsert(spark, msgs, f"{out}/topics/{topic}", LINE_KEY, "log_date", by_line())
+        upsert(spark, msgs, f"{out}/topics/{topic}", LINE_KEY, "log_date", by_line(), compare_cols=["line_id"])
     parts = [read_topic(spark, out, t).select(F.lit(t).alias("topic"), "value") for t in TOPICS]
     return parts[0].unionByName(parts[1])

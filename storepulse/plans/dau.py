@@ -35,7 +35,8 @@ def load_dau(spark: SparkSession, startup_batch: DataFrame, table: str, zone: st
     """
     rows_in = startup_batch.count()
     firsts = act.first_startup_with_id(act.startups(startup_batch, zone))
-    counts = upsert(spark, firsts, table, DAU_KEY, "log_date", earliest(), count_keys=True)
+    counts = upsert(spark, firsts, table, DAU_KEY, "log_date", earliest(), count_keys=True,
+                    compare_cols=["ts", "msg_id"])
     return {"rows_in": rows_in, "after_first": counts["keys"], "after_unseen": counts["new_keys"]}
 
 
@@ -109,7 +110,8 @@ def dau_from_raw_logs(spark: SparkSession, data_dir: str, zone: str = "UTC") ->
     lines = read_table(spark, data_dir, "log_lines")
     work = new_workspace(spark, "dau-raw")
     lg.rejects(lines).write.mode("overwrite").parquet(work + "/rejects")
-    upsert(spark, raw_first_startups(lines, zone), work + "/table", DAU_KEY, "log_date", earliest())
+    upsert(spark, raw_first_startups(lines, zone), work + "/table", DAU_KEY, "log_date", earliest(),
+           compare_cols=["ts", "msg_id"])
     return read_dau(spark, work + "/table")
 
 
@@ -139,7 +141,7 @@ def dau_day_repair(spark: SparkSession, data_dir: str, d: str | None = None, zon
     work = new_workspace(spark, "dau-repair")
     archive_lines(spark, lines, work + "/archive")
     table = work + "/table"
-    upsert(spark, raw_first_startups(lines, zone), table, DAU_KEY, "log_date", earliest())
+    upsert(spark, raw_first_startups(lines, zone), table, DAU_KEY, "log_date", earliest(), compare_cols=["ts", "msg_id"])
     d = d or latest_value(read_dau(spark, table).select("log_date"), "log_date")
     repair_dau_day(spark, read_archive(spark, work + "/archive"), table, d, zone)
     return read_dau_day(spark, table, d)
@@ -157,7 +159,7 @@ def load_first_seen(spark: SparkSession, startup_batch: DataFrame, table: str, z
     """
     firsts = act.device_first_seen(act.startups(startup_batch, zone), zone)
     firsts = firsts.withColumn("bucket", bucket_of(F.col("mid"), FIRST_SEEN_BUCKETS))
-    return upsert(spark, firsts, table, ["mid"], "bucket", [F.col("first_ts")])
+    return upsert(spark, firsts, table, ["mid"], "bucket", [F.col("first_ts")], compare_cols=["first_ts"])
 
 
 def read_first_seen(spark: SparkSession, table: str) -> DataFrame:

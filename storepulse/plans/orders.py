@@ -43,9 +43,9 @@ def load_orders(spark: SparkSession, change_batch: DataFrame, work: str) -> dict
     """Upsert one batch of change entries into ``work``/orders; rejects into ``work``/rejects."""
     records = ch.inserted_records(change_batch, dedupe=False).checkpoint(eager=True)
     bad = od.rejected(records).withColumn("block", entry_block())
-    upsert(spark, bad, work + "/rejects", RECORD_KEY, "block", [F.col("entry_id")])
+    upsert(spark, bad, work + "/rejects", RECORD_KEY, "block", [F.col("entry_id")], compare_cols=["entry_id"])
     good = od.prepared(records)
-    return upsert(spark, good, work + "/orders", ["id"], "create_date", latest())
+    return upsert(spark, good, work + "/orders", ["id"], "create_date", latest(), compare_cols=["entry_id", "row_no"])
 
 
 def read_orders(spark: SparkSession, work: str) -> DataFrame:
@@ -80,7 +80,8 @@ def order_upsert(spark: SparkSession, data_dir: str, cut: int | None = None) ->
 def relay_batch(spark: SparkSession, change_batch: DataFrame, topic: str) -> dict:
     """Publish each inserted order row of a batch as one JSON message, keyed by feed position."""
     msgs = ch.record_texts(change_batch).select("entry_id", "row_no", F.col("record").alias("value"))
-    return upsert(spark, msgs.withColumn("block", entry_block()), topic, RECORD_KEY, "block", [F.col("entry_id")])
+    return upsert(spark, msgs.withColumn("block", entry_block()), topic, RECORD_KEY, "block", [F.col("entry_id")],
+                  compare_cols=["entry_id"])
 
 
 def read_relay(spark: SparkSession, topic: str) -> DataFrame:
@@ -109,7 +110,8 @@ def merge_order_state(spark: SparkSession, change_batch: DataFrame, table: str)
     """Apply a batch of order row changes to the current-state table (deletes as tombstones)."""
     latest = od.current_state(od.order_state_changes(change_batch))
     latest = latest.withColumn("bucket", bucket_of(F.col("id"), STATE_BUCKETS))
-    return upsert(spark, latest, table, ["id"], "bucket", [F.col("last_entry_id").desc(), F.col("row_no").desc()])
+    return upsert(spark, latest, table, ["id"], "bucket", [F.col("last_entry_id").desc(), F.col("row_no").desc()],
+                  compare_cols=["last_entry_id", "row_no"])
 
 
 def order_state_merge(spark: SparkSession, data_dir: str, loads: int = 1) -> DataFrame:

@@ -1,10 +1,11 @@
 """Keyed, partitioned tables on plain files, with idempotent upserts.
 
-An upsert reads only the partitions the batch touches, unions them with the
-batch, keeps one row per key by a fixed preference, cuts the lineage with a
-reliable ``checkpoint()`` (so the write never reads the files it replaces) and
-rewrites just those partitions with dynamic partition overwrite. Applying the
-same batch twice therefore leaves the table unchanged.
+An upsert compares the batch with the stored rows of the partitions it
+touches (reading only the columns the comparison needs), appends rows for
+new keys, and rewrites only the partitions where a stored key is replaced,
+after cutting the lineage with a reliable ``checkpoint()`` so the write never
+reads the files it replaces. Applying the same batch twice leaves the table
+unchanged, and the common streaming case (new keys, replays) rewrites nothing.
 
 Each key must always map to the same partition (a date inside the key, or a
 hash bucket of it). The rewrite is idempotent but not atomic; at larger
@@ -48,14 +49,21 @@ def upsert(
     fmt: str = "parquet",
     batch_wins: bool = False,
     count_keys: bool = False,
+    compare_cols: list[str] | None = None,
 ) -> dict:
     """Merge ``batch`` into the table at ``path``; per key the row first in ``prefer`` wins.
 
+    Only what changes is written. The batch is compared with the stored
+    rows of the partitions it touches, reading just the key, partition and
+    ``compare_cols`` columns (the ones ``prefer`` orders by; all columns when
+    not given). Batch rows for new keys are appended; partitions where a
+    stored key loses to a batch row are rewritten; a replayed batch writes
+    nothing. On a tie the stored row stays.
+
     With ``batch_wins`` a batch row replaces a stored row of the same key
-    whatever ``prefer`` says (last write wins); ``prefer`` then only orders
-    rows inside the batch. With ``count_keys`` the result also counts the
-    keys offered and those not stored before (one extra aggregation). An
-    empty batch writes nothing.
+    whatever ``prefer`` says (last write wins) unless it is identical;
+    ``prefer`` then only orders rows inside the batch. With ``count_keys``
+    the result counts the keys offered and those not stored before.
     """
     reduced = first_per_key(batch, key, prefer).checkpoint(eager=True)
     parts = touched_partitions(reduced, partition_col)
@@ -67,28 +75,46 @@ def upsert(
         if count_keys:
             n = reduced.count()
             counts |= {"keys": n, "new_keys": n}
-        _overwrite_partitions(reduced, path, partition_col, fmt)
+        _write(reduced, path, partition_col, fmt, "append")
         return counts
     existing = stored.where(F.col(partition_col).isin(parts)).select(*reduced.columns)
     if batch_wins:
-        both = existing.withColumn("_src", F.lit(0)).unionByName(reduced.withColumn("_src", F.lit(1)))
-        merged = first_per_key(both, key, [F.col("_src").desc()]).drop("_src")
+        winners = reduced.join(existing, reduced.columns, "left_anti")
     else:
-        merged = first_per_key(existing.unionByName(reduced), key, prefer)
+        cols = list(dict.fromkeys(key + [partition_col] + (compare_cols or reduced.columns)))
+        tagged = existing.select(*cols).withColumn("_src", F.lit(0)).unionByName(
+            reduced.select(*cols).withColumn("_src", F.lit(1))
+        )
+        won = first_per_key(tagged, key, prefer + [F.col("_src")]).where(F.col("_src") == 1).select(*key)
+        winners = reduced.join(won, key, "left_semi")
+    winners = winners.checkpoint(eager=True)
+    stored_keys = existing.select(*key)
+    replacing = winners.join(stored_keys, key, "left_semi")
+    rewrite = touched_partitions(replacing, partition_col)
     if count_keys:
-        new_keys = reduced.select(*key).join(existing.select(*key), key, "left_anti").count()
-        counts |= {"keys": reduced.count(), "new_keys": new_keys}
-    _overwrite_partitions(merged.checkpoint(eager=True), path, partition_col, fmt)
+        counts |= {"keys": reduced.count(), "new_keys": winners.count() - replacing.count()}
+    if rewrite:
+        in_rewrite = F.col(partition_col).isin(rewrite)
+        kept = existing.where(in_rewrite).join(winners.select(*key), key, "left_anti")
+        merged = kept.unionByName(winners.where(in_rewrite)).checkpoint(eager=True)
+        _write(merged, path, partition_col, fmt, "overwrite")
+        winners = winners.where(~in_rewrite)
+    _write(winners, path, partition_col, fmt, "append")
     return counts
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str, fmt: str) -> None:
+def _write(rows: DataFrame, path: str, partition_col: str, fmt: str, mode: str) -> None:
+    """Append rows, or replace the partitions present in them (dynamic overwrite)."""
+    _overwrite_partitions(rows, path, partition_col, fmt, mode)
+
+
+def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str, fmt: str, mode: str = "overwrite") -> None:
     # Rebalance on the partition column: each partition folder gets a few
     # files instead of one per task, and AQE splits an oversized partition
     # across tasks instead of sending it all to one.
     (
         rows.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)

@@ -39,7 +39,7 @@ def record_progress(spark: SparkSession, batch: DataFrame, batch_id: int, progre
         F.lit(batch_id).cast("bigint").alias("batch_id"), "rows_in", F.col("late").cast("bigint").alias("late"),
         "max_ts", F.lit(batch_id // PROGRESS_BLOCK).cast("bigint").alias("block"),
     )
-    upsert(spark, stats, progress, ["batch_id"], "block", [F.col("batch_id")])
+    upsert(spark, stats, progress, ["batch_id"], "block", [F.col("batch_id")], compare_cols=["batch_id"])
     return stats.first().asDict()
 
 

@@ -168,3 +168,23 @@ def test_state_merge_deletes_across_batches(spark, scratch):
     merge_order_state(spark, _feed(spark, [(2, "ROWDATA", "order_info", "DELETE", [(_order(1), None)])]), table)
     live = spark.read.parquet(table).where("NOT deleted")
     assert live.count() == 0
+
+
+def _files(table):
+    import os
+
+    return {os.path.join(d, f) for d, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
+
+
+def test_new_keys_append_and_replays_write_nothing(spark, scratch):
+    table = scratch + "/dau"
+    load_dau(spark, _starts(spark, [(1, "a", MIDNIGHT + 1000), (2, "b", MIDNIGHT + 2000)]), table)
+    first = _files(table)
+    load_dau(spark, _starts(spark, [(3, "c", MIDNIGHT + 3000)]), table)
+    second = _files(table)
+    assert first < second
+    load_dau(spark, _starts(spark, [(3, "c", MIDNIGHT + 3000)]), table)
+    assert _files(table) == second
+    load_dau(spark, _starts(spark, [(4, "a", MIDNIGHT + 500)]), table)
+    rows = {r["mid"]: r["ts"] for r in read_dau(spark, table).collect()}
+    assert rows == {"a": MIDNIGHT + 500, "b": MIDNIGHT + 2000, "c": MIDNIGHT + 3000}
