@@ -182,3 +182,25 @@ def dau_approx(starts: DataFrame, rsd: float = 0.01) -> DataFrame:
     0.01 the 3-sigma error stays within 3%.
     """
     return starts.groupBy("log_date").agg(F.approx_count_distinct("mid", rsd).cast("bigint").alias("approx_dau"))
+
+
+RETENTION_DAYS = (1, 3, 7)
+
+
+def retention(dau: DataFrame, days: tuple[int, ...] = RETENTION_DAYS) -> DataFrame:
+    """Per first-active date: cohort size and how many of its devices are active again N days later.
+
+    A device's first date is the minimum of its DAU dates, taken with a
+    window over the device's own DAU rows (at most one per day), so the whole
+    job is one shuffle by device plus a small aggregate by date.
+    """
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    rows = dau.select("mid", "log_date").withColumn("first_date", first)
+    gap = F.datediff(F.to_date("log_date"), F.to_date("first_date"))
+    counts = rows.groupBy("first_date").agg(
+        F.count_if(gap == 0).alias("cohort"), *[F.count_if(gap == n).alias(f"day{n}") for n in days]
+    )
+    shares = [
+        (F.col(f"day{n}") / F.col("cohort")).cast("double").alias(f"day{n}_share") for n in days
+    ]
+    return counts.select("first_date", "cohort", *[f"day{n}" for n in days], *shares)

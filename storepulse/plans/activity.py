@@ -84,3 +84,8 @@ def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_event_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's actions per day, in time order."""
     return al.device_event_lists(read_table(spark, data_dir, "event_log"))
+
+
+def dau_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-1, day-3 and day-7 device retention per first-active date."""
+    return act.retention(dau(spark, data_dir))

@@ -399,6 +399,19 @@ SELECT log_date, mid, uid, appid, area, os, ch, log_type, vs, log_hour, ts FROM
 ) WHERE rn = 1"""
 
 
+DAU_RETENTION_SQL = _with(STARTUPS) + """,
+fd AS (SELECT mid, log_date, min(log_date) OVER (PARTITION BY mid) AS first_date FROM dau),
+g AS (SELECT first_date, date_diff('day', CAST(first_date AS DATE), CAST(log_date AS DATE)) AS gap FROM fd),
+c AS (
+  SELECT first_date, count(*) FILTER (WHERE gap = 0) AS cohort, count(*) FILTER (WHERE gap = 1) AS day1,
+         count(*) FILTER (WHERE gap = 3) AS day3, count(*) FILTER (WHERE gap = 7) AS day7
+  FROM g GROUP BY first_date
+)
+SELECT first_date, cohort, day1, day3, day7, CAST(day1 / cohort AS DOUBLE) AS day1_share,
+       CAST(day3 / cohort AS DOUBLE) AS day3_share, CAST(day7 / cohort AS DOUBLE) AS day7_share
+FROM c"""
+
+
 def all_sql() -> dict[str, str]:
     """Expected-result SQL by query name."""
     dau_sql = FIRST_STARTUP_SQL
@@ -459,4 +472,5 @@ def all_sql() -> dict[str, str]:
         "startup_decode": STARTUP_DECODE_SQL,
         "event_decode": EVENT_DECODE_SQL,
         "dau_from_raw_logs": DAU_FROM_RAW_LOGS_SQL,
+        "dau_retention": DAU_RETENTION_SQL,
     }

@@ -70,6 +70,7 @@ QUERIES = {
     "startup_decode": collector.startup_decode,
     "event_decode": collector.event_decode,
     "dau_from_raw_logs": dau.dau_from_raw_logs,
+    "dau_retention": activity.dau_retention,
 }
 
 SQL = all_sql()
