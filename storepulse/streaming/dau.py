@@ -18,13 +18,16 @@ from storepulse.session import new_workspace
 from storepulse.sinks.keyed_table import read_keyed, upsert
 from storepulse.sources import read_stream
 
-PROGRESS_SCHEMA = "batch_id bigint, rows_in bigint, late bigint, max_ts bigint, block bigint"
+PROGRESS_SCHEMA = ("batch_id bigint, rows_in bigint, late bigint, max_ts bigint, after_first bigint, "
+                   "after_unseen bigint, block bigint")
 # Batches per partition of the progress table.
 PROGRESS_BLOCK = 10_000
 
 
-def record_progress(spark: SparkSession, batch: DataFrame, batch_id: int, progress: str, delay_minutes: int) -> dict:
-    """Count the batch's rows that are later than the delay behind all earlier batches."""
+def record_progress(spark: SparkSession, batch: DataFrame, batch_id: int, progress: str, delay_minutes: int,
+                    stages: dict) -> dict:
+    """Record a batch's rows, the rows later than the delay behind all earlier
+    batches, and its de-duplication stage counts."""
     schema = spark.createDataFrame([], PROGRESS_SCHEMA).schema
     stored = read_keyed(spark, progress, schema)
     before = None
@@ -37,17 +40,23 @@ def record_progress(spark: SparkSession, batch: DataFrame, batch_id: int, progre
         F.max("ts").alias("max_ts"),
     ).select(
         F.lit(batch_id).cast("bigint").alias("batch_id"), "rows_in", F.col("late").cast("bigint").alias("late"),
-        "max_ts", F.lit(batch_id // PROGRESS_BLOCK).cast("bigint").alias("block"),
+        "max_ts",
+        F.lit(stages["after_first"]).cast("bigint").alias("after_first"),
+        F.lit(stages["after_unseen"]).cast("bigint").alias("after_unseen"),
+        F.lit(batch_id // PROGRESS_BLOCK).cast("bigint").alias("block"),
     )
     upsert(spark, stats, progress, ["batch_id"], "block", [F.col("batch_id")], compare_cols=["batch_id"])
     return stats.first().asDict()
 
 
 def dau_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str, zone: str, delay_minutes: int) -> None:
-    """One micro-batch of the DAU stream: progress first, then the upsert."""
+    """One micro-batch of the DAU stream: the upsert, then its progress row.
+
+    A replayed batch changes neither the table nor its first progress row.
+    """
     batch = batch.checkpoint(eager=True)
-    record_progress(spark, batch, batch_id, work + "/progress", delay_minutes)
-    load_dau(spark, batch, work + "/table", zone)
+    stages = load_dau(spark, batch, work + "/table", zone)
+    record_progress(spark, batch, batch_id, work + "/progress", delay_minutes, stages)
 
 
 def start_dau_stream(
@@ -78,7 +87,7 @@ def start_dau_stream(
 
 
 def read_progress(spark: SparkSession, work: str) -> DataFrame:
-    """Per-batch progress rows: rows in, rows judged late, greatest ts."""
+    """Per-batch progress rows: rows in, rows judged late, greatest ts, stage counts."""
     stored = read_keyed(spark, work + "/progress", spark.createDataFrame([], PROGRESS_SCHEMA).schema)
     if stored is None:
         return spark.createDataFrame([], PROGRESS_SCHEMA).drop("block")
