@@ -105,6 +105,7 @@ def _feed(spark, entries):
 
 
 def _order(i, ct="2026-03-05 10:11:12", amt="12.50", tel="13912345678"):
+    """An order record; the name and phone number are made up for the test."""
     return _rec(id=str(i), province_id="1", consignee="Made Up Person", consignee_tel=tel, order_status="1001",
                 user_id="7", total_amount=amt, create_time=ct)
 

@@ -26,6 +26,7 @@ def test_log_date_hour_is_zone_explicit(spark):
 
 
 def test_mask_phone_keeps_three_characters(spark):
+    # Phone numbers made up for the test.
     df = spark.createDataFrame([("13912345678",), ("12",), ("+86 1333",), (None,)], "tel string")
     got = [r[0] for r in df.select(of.mask_phone(F.col("tel"))).collect()]
     assert got == ["139********", "12********", "+86********", None]
