@@ -42,9 +42,11 @@ def large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbour-or-self."""
     nbr = _neighbours(edges)
     mins = nbr.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Repeated edges are harmless here: small_star groups by source and
+    # de-duplicates its own output, so no separate distinct is needed.
     return nbr.join(mins, "u").where(F.col("v") > F.col("u")).select(
         F.col("v").alias("src"), F.col("m").alias("dst")
-    ).distinct()
+    )
 
 
 def small_star(edges: DataFrame) -> DataFrame:
