@@ -82,6 +82,17 @@ def collect_batch(spark: SparkSession, lines: DataFrame, out: str) -> None:
     upsert(spark, bad, out + "/rejects", LINE_KEY, "log_date", by_line(), compare_cols=["line_id"])
 
 
+def publish_to_bus(acc: DataFrame, options: dict) -> None:
+    """Publish accepted, stamped lines to the start-up and event topics of a Kafka bus.
+
+    Messages carry no key, only the stamped JSON text. ``options`` holds the
+    producer settings (at least ``kafka.bootstrap.servers``). The offline
+    equivalent is the keyed topic folders written by :func:`collect_batch`.
+    """
+    msgs = acc.select(F.col("topic"), F.col("value"))
+    msgs.write.format("kafka").options(**options).save()
+
+
 def read_topic(spark: SparkSession, out: str, topic: str) -> DataFrame:
     """(line_id, ts, value, log_date) of the messages published to ``topic``."""
     schema = spark.createDataFrame([], TOPIC_SCHEMA).schema
