@@ -17,7 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storepulse.llm.words import SPLIT, WordTable
+from storepulse.llm.words import SPLIT
 
 END_ID = 0
 # A shard is closed by the document that brings it to this many ids.
@@ -56,23 +56,24 @@ class WaveletMatrix:
     def pack(ids: np.ndarray) -> tuple[int, bytes]:
         """(digits, planes) of an array of unsigned ids."""
         digits = max(int(ids.max()).bit_length(), 1) if ids.size else 1
+        ids = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         width = -(-max(ids.size, 1) // STRIDE) * STRIDE // 8
         planes = np.zeros((digits, width), np.uint8)
         for plane, digit in enumerate(reversed(range(digits))):
             ones = (ids >> digit & 1).astype(bool)
             packed = np.packbits(ones)
             planes[plane, : packed.size] = packed
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
         return digits, planes.tobytes()
 
     def unpack(self) -> np.ndarray:
         """All ids in order, from the lowest plane up."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.uint16 if self.digits <= 16 else np.uint32)
         for plane in reversed(range(self.digits)):
-            ones = np.unpackbits(self.bits[plane], count=self.size).astype(bool)
+            ones = np.unpackbits(self.bits[plane], count=self.size).view(bool)
             above = np.empty_like(ids)
-            above[~ones] = ids[: self.zeros[plane]]
-            above[ones] = ids[self.zeros[plane] :] | np.uint32(1 << (self.digits - 1 - plane))
+            above[np.flatnonzero(~ones)] = ids[: self.zeros[plane]]
+            above[np.flatnonzero(ones)] = ids[self.zeros[plane] :] | ids.dtype.type(1 << (self.digits - 1 - plane))
             ids = above
         return ids
 
@@ -132,39 +133,34 @@ class WaveletMatrix:
 class TextEncoder:
     """The ids that the tokenizers library gives whole texts, found faster.
 
-    Byte-level tokenizers always cut before a single space between two other
-    characters, so the parts between such places are encoded one by one and
-    remembered. New parts go through tiktoken, with the file's own vocabulary:
-    where ids follow the order of merges, as checked here, it gives the same
-    ids in a fraction of the time. Texts that hold one of the tokenizer's
-    special strings go through the library itself.
+    tiktoken gives the same ids in a fraction of the time if it gets the file's
+    own vocabulary, and the ids follow the order of merges, as is checked here.
+    Only texts that hold one of the file's special strings go through the
+    library itself.
     """
 
-    PARTS = re.compile(r"\s*\S+(?:(?! \S)\s+\S+)*(?:\s+\Z)?|\s+")
-
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.file = tokenizer_file
         with open(tokenizer_file, encoding="utf-8") as file:
-            merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in json.load(file)["model"]["merges"]]
-        ids = self.tokenizer.get_vocab(with_added_tokens=False)
-        order = [ids[a + b] for a, b in merges]
+            described = json.load(file)
+        ids = described["model"]["vocab"]
+        self.special = [t["content"] for t in described["added_tokens"]]
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in described["model"]["merges"]]
+        order = [ids[a + b] for a, b in pairs]
         if order != sorted(order):
             raise ValueError("the tokenizer's ids do not follow the order of its merges")
         letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in ids.items() if token not in self.special}
         self.fast = tiktoken.Encoding("fast", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.parts = WordTable(self.encoded)
 
-    def encoded(self, part: str) -> bytes:
-        return np.array(self.fast.encode_ordinary(part), "<u4").tobytes()
+    @cached_property
+    def library(self) -> Tokenizer:
+        return Tokenizer.from_file(self.file)
 
-    def encode(self, text: str) -> bytes:
-        """Ids packed as little-endian unsigned 32-bit integers."""
+    def encode(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(self.parts.all(self.PARTS.findall(text)))
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.fast.encode_ordinary(text), "<u4")
 
 
 def byte_letters() -> dict[str, int]:
@@ -188,7 +184,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     order of their texts. A shard holds whole documents.
     """
     tokenizer = tokenizer_file or default_tokenizer()
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -198,9 +194,9 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None,
         doc_ids, packed = [], []
 
         def closed() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(packed), "<u4")
+            ids = np.concatenate(packed)
             digits, planes = WaveletMatrix.pack(ids)
-            row = [part, number, start, ids.size, doc_ids, [len(p) // 4 for p in packed], digits, planes]
+            row = [part, number, start, ids.size, doc_ids, [p.size for p in packed], digits, planes]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), pa.binary()]
             names = [c.split()[0] for c in SHARDS.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
@@ -208,8 +204,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str | None = None,
         for batch in batches:
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 doc_ids.append(doc_id)
-                packed.append(own.encode(text or "") + end)
-                held += len(packed[-1]) // 4
+                packed.append(np.concatenate([own.encode(text or ""), end]))
+                held += packed[-1].size
                 if held >= SHARD_IDS:
                     yield closed()
                     number, start, held, doc_ids, packed = number + 1, start + held, 0, [], []
