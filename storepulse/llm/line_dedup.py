@@ -10,6 +10,7 @@ that share a mark are compared by banded bit-parallel edit distance.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,8 @@ MAX_EDITS = 2
 # Shorter lines are headings, cells or closing words: they repeat by nature and are all kept.
 MIN_CHARS = 30
 SEED = 42
+# Texts whose marks are sent on together.
+MARK_TEXTS = 500
 
 
 def line_hash(line: str) -> int:
@@ -109,16 +112,17 @@ def earlier_lines_like(docs: DataFrame, firsts: DataFrame, max_edits: int, min_c
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a repeated line gives its marks once per task
-        for batch in batches:
-            mark, of = [], []
+        small = (b.slice(at, MARK_TEXTS) for b in batches for at in range(0, b.num_rows, MARK_TEXTS))
+        for batch in small:
+            mark, of = array("Q"), array("q")
             for text in batch.column(0).to_pylist():
                 for line in (text or "").split("\n"):
                     if len(line) >= min_chars and (h := line_hash(line)) not in seen:
                         seen.add(h)
                         places = segment_places(len(line), max_edits)
-                        mark += [xxh64_intdigest(line[a:b].encode(), seed) for seed, a, b in places]
-                        of += [h] * len(places)
-            yield pa.RecordBatch.from_arrays([np.array(mark, np.uint64).view(np.int64), np.array(of, np.int64)], ["mark", "line"])
+                        mark.extend([xxh64_intdigest(line[a:b].encode(), seed) for seed, a, b in places])
+                        of.extend([h] * len(places))
+            yield pa.RecordBatch.from_arrays([np.array(mark).view(np.int64), np.array(of)], ["mark", "line"])
 
     same_mark = Window.partitionBy("mark")
     shared = (

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from functools import lru_cache
 
 import ahocorasick
@@ -28,7 +29,7 @@ from storepulse.llm.words import WordTable
 
 SPACE = "▁"
 # Checked pairs of pieces kept per Python worker; the table starts afresh beyond this.
-MOST_PAIRS = 400_000
+MOST_PAIRS = 200_000
 
 
 def default_model() -> str:
@@ -71,7 +72,8 @@ class PieceEncoder:
         self.begin = np.array([self.model.bos_id()], "<u4").tobytes()
         self.end = np.array([self.model.eos_id()], "<u4").tobytes()
         self.known = WordTable(self.encoded)
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.n_pairs = 0
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging by score, leftmost first among equals, leaves of a short text."""
@@ -89,13 +91,13 @@ class PieceEncoder:
         return parts
 
     def fits(self, before: str, piece: str) -> bool:
-        """True if merging the two together leaves them as they are."""
-        found = self.pairs.get((before, piece))
-        if found is None:
-            if len(self.pairs) >= MOST_PAIRS:
-                self.pairs.clear()
-            found = self.merged(before + piece) == ([before, piece] if before else [piece])
-            self.pairs[before, piece] = found
+        """Find out and remember whether merging the two together leaves them as they are."""
+        if self.n_pairs >= MOST_PAIRS:
+            self.pairs.clear()
+            self.n_pairs = 0
+        self.n_pairs += 1
+        found = self.merged(before + piece) == ([before, piece] if before else [piece])
+        self.pairs[before][piece] = found
         return found
 
     def pieces(self, word: str) -> list[str]:
@@ -104,13 +106,14 @@ class PieceEncoder:
         for last, length in self.matcher.iter(word):
             longest[last - length + 1] = length  # longer matches end later
         failed = bytearray(len(word) + 1)
-        checked, shorter = self.pairs, self.shorter
+        pairs, shorter = self.pairs, self.shorter
         out: list[str] = []
         before, start, piece = "", 0, word[: longest[0]]
         while True:
+            checked = pairs[before]
             while piece:
                 if not failed[start + len(piece)]:
-                    fits = checked.get((before, piece))
+                    fits = checked.get(piece)
                     if fits or fits is None and self.fits(before, piece):
                         break
                 piece = shorter.get(piece)

@@ -16,7 +16,7 @@ class WordTable:
     that are still in use are taken over. Long words are not kept.
     """
 
-    def __init__(self, make, most: int = 600_000, longest: int = 64):
+    def __init__(self, make, most: int = 150_000, longest: int = 64):
         self.make, self.most, self.longest = make, most, longest
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
