@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import line_dedup, mixing, piece_tokens, repetition, simhash
+from storepulse.llm.words import send_few_texts
 from storepulse.session import new_workspace
 from storepulse.sources.tables import table_path
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the rules on length and repetition."""
+    send_few_texts(spark)
     return docs.where(repetition.repetition(F.col("text"))["kept"])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; those with no other line go."""
+    send_few_texts(spark)
     cleaned = line_dedup.drop_repeated_lines(docs)
     emptied = (F.col("n_dropped") > 0) & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"\S")
     return cleaned.where(~emptied).select(*[F.col(f"`{c}`") for c in docs.columns])
@@ -29,6 +32,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
+    send_few_texts(spark)
     firsts = simhash.near_duplicates(docs).select(F.col("component_id").alias("first")).distinct()
     return docs.join(firsts, docs.doc_id.eqNullSafe(firsts["first"]), "left_semi").dropDuplicates(["doc_id"])
 
@@ -40,6 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, source, n_tokens, ids): SentencePiece ids, packed as little-endian unsigned 32-bit integers."""
+    send_few_texts(spark)
     ids = docs.select("doc_id", "source", piece_tokens.encode_pieces(F.col("text")).alias("ids"))
     return ids.select("doc_id", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import host_reputation, line_dedup, mixing, piece_tokens, quality_model, repetition, secrets, simhash, token_shards
+from storepulse.llm.words import send_few_texts
 from storepulse.session import new_workspace
 from storepulse.sources.tables import table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    send_few_texts(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -22,14 +24,12 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): SentencePiece ids of every document, and what they decode to."""
-    docs = _table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", piece_tokens.encode_pieces(F.col("text")).alias("ids"))
-    decoded = encoded.withColumn("decoded", piece_tokens.decode_pieces(F.col("ids")))
-    return decoded.select(
+    docs = _table(spark, data_dir, "documents").select("doc_id", piece_tokens.round_trip(F.col("text")).alias("t"))
+    return docs.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

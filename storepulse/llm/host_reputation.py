@@ -24,6 +24,8 @@ RULES = (
 # A host is blocked if its rate of bad pages is above this with the given number of standard deviations to spare.
 MAX_BAD_RATE = 0.5
 DEVIATIONS = 2.0
+# Pages of one host are taken to agree no more than this, so that the prior weighs as much as four pages at least.
+MOST_ALIKE = 0.2
 # Second-level labels under which names are registered, as in example.co.uk.
 SECOND_LEVEL = "ac|co|com|edu|gov|net|org"
 
@@ -61,7 +63,7 @@ def _shrunk(level: DataFrame, prior: Column) -> DataFrame:
     """
     chance = prior * (1 - prior)
     beyond = (F.sum(F.pow(F.col("bad") - F.col("n") * prior, 2) / F.col("n") / chance) - F.count(F.lit(1))) / F.sum(F.col("n") - 1)
-    correlation = level.where(chance > 0).select(F.greatest(F.lit(0.001), F.least(F.lit(0.9), F.coalesce(beyond, F.lit(0.001)))).alias("c"))
+    correlation = level.where(chance > 0).select(F.greatest(F.lit(0.001), F.least(F.lit(MOST_ALIKE), F.coalesce(beyond, F.lit(0.001)))).alias("c"))
     strength = 1 / correlation.scalar() - 1
     shown = level.withColumn("strength", strength)
     total = F.col("strength") + F.col("n")

@@ -21,8 +21,8 @@ BRANCH_DIGITS = 10
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; a null text has that of an empty one."""
-    sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n)")
-    leaves = F.transform(sections, lambda s: F.transform(F.split(s, r"(?<=[.!?]\s)"), lambda p: F.md5(p.cast("binary"))))
+    sections = F.split(F.coalesce(text, F.lit("")), r"(?<=\n)(?!\z)")
+    leaves = F.transform(sections, lambda s: F.transform(F.split(s, r"(?<=[.!?]\s)(?!\z)"), lambda p: F.md5(p.cast("binary"))))
     branches = F.transform(
         leaves,
         lambda own: F.struct(

@@ -177,3 +177,16 @@ def decode_pieces(packed: Column, model_file: str | None = None) -> Column:
         return pd.Series([None if r is None else own.decode(r) for r in rows], dtype=object)
 
     return decode(packed)
+
+
+def round_trip(text: Column, model_file: str | None = None) -> Column:
+    """Struct of each text's packed ids and of the text they decode to, in one pass."""
+    path = model_file or default_model()
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        own = encoder(path)
+        ids = [own.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [own.decode(i) for i in ids]})
+
+    return both(text)

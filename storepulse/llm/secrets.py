@@ -34,8 +34,8 @@ DIGEST = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 )
-# Names, paths and numbers: words of letters with at most a number behind each.
-IDENTIFIER = re.compile(r"(?:[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4})+[+/_=-]*|[0-9+/_=-]+")
+# Names, paths and numbers: words of two letters or more with at most a short number behind each.
+IDENTIFIER = re.compile(r"(?:[+/_=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,4}+)++[+/_=-]*+|[0-9+/_=-]++")
 MAX_CHARS_PER_TOKEN = 2.0
 
 RESULT = "n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, base_spans string, spans string"

@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
+
 # A word is a run of characters other than the space and the ASCII controls 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
 
 # How byte-level byte-pair tokenizers cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_TEXTS = 500
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Let Spark hand Python BATCH_TEXTS rows at a time, as texts can be long.
+
+    This holds for the session from now on; a lower setting of its own stays.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_TEXTS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_TEXTS))
+
 
 class WordTable:
     """Remembers a packed value per word in bounded memory.
