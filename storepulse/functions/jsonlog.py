@@ -2,11 +2,12 @@
 
 A body is accepted when it parses as exactly one JSON object. Spark's JSON
 parsers stop after the first value and ignore what follows, so the body is
-parsed wrapped in brackets: a second top-level value then becomes a syntax
-error, and the bracketed array must hold exactly one element.
+parsed inside brackets, where a second value shows, and inside braces as the
+value of a field. A body that closes one of the two itself and goes on, such
+as ``{"a":1}] more``, leaves the other open and so is no JSON.
 
-The body is parsed once, into a VARIANT; the reject reason, the topic, the
-stamped text and the decoded fields all read that one parsed value.
+The reject reason, the topic, the stamped text and the decoded fields all read
+the value parsed inside brackets.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ OBJECT_TYPE = "map<string,variant>"
 
 def parse_wrapped(body: Column) -> Column:
     """VARIANT array holding the body's top-level values; null when not JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.when(closed, inside)
 
 
 def object_fields(wrapped: Column) -> Column:

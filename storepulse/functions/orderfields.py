@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.timefmt import valid_date_text
 
 # A plain decimal amount: optional minus, digits, optional point and up to two digits.
-PLAIN_AMOUNT = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+PLAIN_AMOUNT = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 
 # The mask that replaces everything after a phone number's first three characters.
 PHONE_MASK = "********"
@@ -59,7 +59,7 @@ def create_hour_raw(create_time: Column) -> Column:
     """The two characters after the first space when they are '00'..'23' followed by ':'."""
     after = F.substring(create_time, F.instr(create_time, " ") + 1, 3)
     return F.when(
-        (F.instr(create_time, " ") > 0) & after.rlike(r"^([01][0-9]|2[0-3]):$"),
+        (F.instr(create_time, " ") > 0) & after.rlike(r"^([01][0-9]|2[0-3]):\z"),
         F.substring(after, 1, 2),
     )
 

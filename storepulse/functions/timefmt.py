@@ -2,7 +2,8 @@
 
 The result never depends on the session or machine zone: the instant is turned
 into UTC wall-clock time with plain arithmetic on TIMESTAMP_NTZ, then shifted
-into the requested zone, then formatted.
+into the requested zone. Its text is cut from the cast to STRING, as
+``date_format`` would go through the session zone.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ def local_time(ts_ms: Column | str, zone: str = "UTC") -> Column:
 
 def log_date(ts_ms: Column | str, zone: str = "UTC") -> Column:
     """'yyyy-MM-dd' of epoch milliseconds in ``zone``."""
-    return F.date_format(local_time(ts_ms, zone), "yyyy-MM-dd")
+    return F.substring(local_time(ts_ms, zone).cast("string"), 1, 10)
 
 
 def log_hour(ts_ms: Column | str, zone: str = "UTC") -> Column:
     """Zero-padded hour 'HH' of epoch milliseconds in ``zone``."""
-    return F.date_format(local_time(ts_ms, zone), "HH")
+    return F.substring(local_time(ts_ms, zone).cast("string"), 12, 2)
 
 
 def epoch_millis(ts: Column | str) -> Column:
@@ -45,6 +46,6 @@ def utc_date_of_instant(ts: Column | str) -> Column:
 
 def valid_date_text(text: Column) -> Column:
     """The text itself when it is a real calendar date 'yyyy-MM-dd', else null."""
-    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))
     return F.when(shaped & parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == text), text)

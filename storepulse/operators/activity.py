@@ -8,11 +8,13 @@ from its epoch-millisecond ``ts`` in an explicit zone. The DAU row of a
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.timefmt import log_date, log_hour
-from storepulse.operators.common import first_per_key, one_per_message
+from storepulse.operators.common import check_date, first_per_key, one_per_message
 from storepulse.schemas import DAU_COLUMNS
 
 # Rows per block for the blocked running maximum in ``late_startups``.
@@ -36,6 +38,14 @@ def startups(startup_log: DataFrame, zone: str = "UTC") -> DataFrame:
     return with_date_hour(rows, zone).withColumn("log_type", F.col("type"))
 
 
+def on_days(startup_log: DataFrame, first: str, last: str) -> DataFrame:
+    """Start-ups from ``first`` to ``last`` (UTC dates), as a range of ``ts`` that Parquet can skip by."""
+    start = datetime.fromisoformat(f"{check_date(first)}T00:00+00:00")
+    end = datetime.fromisoformat(f"{check_date(last)}T00:00+00:00") + timedelta(days=1)
+    ts = F.col("ts")
+    return startup_log.where((ts >= int(start.timestamp()) * 1000) & (ts < int(end.timestamp()) * 1000))
+
+
 def latest_log_date(startup_log: DataFrame, zone: str = "UTC") -> str | None:
     """Most recent log date with a start-up: one scan of ``ts``, no shuffle."""
     row = startup_log.where(F.col("mid").isNotNull()).agg(F.max("ts").alias("m")).select(log_date("m", zone)).first()

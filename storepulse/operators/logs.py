@@ -1,8 +1,7 @@
 """Collector operators over raw log lines: accept, stamp, route, decode.
 
-Each line's body is parsed once into a VARIANT map; the reject reason, the
-topic, the stamped JSON and the decoded record all read that parsed value,
-and every step stays in whole-stage code generation with no Python UDF.
+Each line's body is parsed into a VARIANT map; the reject reason, the topic,
+the stamped JSON and the decoded record all read that parsed value.
 """
 
 from __future__ import annotations
@@ -18,7 +17,11 @@ EVENT_RECORD = ["log_type", "mid", "uid", "os", "appid", "area", "ch", "evid", "
 
 
 def parsed_lines(log_lines: DataFrame) -> DataFrame:
-    """Log lines with the parsed body object, the receive time in epoch ms and a reject reason."""
+    """Log lines with the parsed body object, the receive time in epoch ms and a reject reason.
+
+    Of a key that an object repeats, the last value counts; the session is set so.
+    """
+    log_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
     return (
         log_lines.withColumn("_wrapped", jsonlog.parse_wrapped(body))

@@ -57,7 +57,7 @@ def dedup_stage_counts(spark: SparkSession, data_dir: str, cut: int | None = Non
 def new_devices(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
     """Devices first seen on ``d`` (default: the latest log date)."""
     log = startup_log(spark, data_dir)
-    d = check_date(d or act.latest_log_date(log))
+    d = check_date(d or act.latest_log_date(log) or "1970-01-01")
     return act.new_device_count(act.device_first_seen(act.startups(log)), d)
 
 

@@ -46,7 +46,7 @@ def read_dau(spark: SparkSession, table: str) -> DataFrame:
     stored = read_keyed(spark, table, schema)
     if stored is None:
         return spark.createDataFrame([], schema).select(*DAU_COLUMNS)
-    return stored.select(*DAU_COLUMNS)
+    return stored.where(F.col("mid").isNotNull()).select(*DAU_COLUMNS)
 
 
 def _dau_stored_schema() -> str:
@@ -94,7 +94,7 @@ def fact_day_scan(spark: SparkSession, data_dir: str, d: str | None = None) -> D
     log = read_table(spark, data_dir, "startup_log")
     table = new_workspace(spark, "dau-scan") + "/table"
     load_dau(spark, log, table)
-    d = d or latest_value(read_dau(spark, table).select("log_date"), "log_date")
+    d = d or latest_value(read_dau(spark, table).select("log_date"), "log_date") or "1970-01-01"
     return read_dau_day(spark, table, d)
 
 
@@ -130,7 +130,11 @@ def repair_dau_day(spark: SparkSession, archive: DataFrame, table: str, d: str,
     ts = F.get_json_object(F.col("body"), "$.ts").cast("bigint")
     stamped = lines.withColumn("recv_ts", F.timestamp_millis(ts))
     firsts = raw_first_startups(stamped, zone).where(F.col("log_date") == F.lit(d))
-    replace_partitions(spark, firsts, table, "log_date")
+    # Only partitions with a row are replaced, so a day without start-ups gets one that no reader shows.
+    blank = spark.createDataFrame([(d,)], "log_date string").select(
+        *[F.col(c) if c == "log_date" else F.lit(None).cast(t).alias(c) for c, t in firsts.dtypes]
+    )
+    replace_partitions(spark, firsts.unionByName(blank), table, "log_date")
 
 
 def dau_day_repair(spark: SparkSession, data_dir: str, d: str | None = None, zone: str = "UTC") -> DataFrame:
@@ -142,7 +146,7 @@ def dau_day_repair(spark: SparkSession, data_dir: str, d: str | None = None, zon
     archive_lines(spark, lines, work + "/archive")
     table = work + "/table"
     upsert(spark, raw_first_startups(lines, zone), table, DAU_KEY, "log_date", earliest(), compare_cols=["ts", "msg_id"])
-    d = d or latest_value(read_dau(spark, table).select("log_date"), "log_date")
+    d = d or latest_value(read_dau(spark, table).select("log_date"), "log_date") or "1970-01-01"
     repair_dau_day(spark, read_archive(spark, work + "/archive"), table, d, zone)
     return read_dau_day(spark, table, d)
 

@@ -121,8 +121,9 @@ def order_state_merge(spark: SparkSession, data_dir: str, loads: int = 1) -> Dat
         merge_order_state(spark, part, table)
     schema = ("id string, order_status string, operate_time string, total_amount string, create_time string, "
               "last_entry_id bigint, row_no int, deleted boolean, bucket int")
-    stored = read_keyed(spark, table, spark.createDataFrame([], schema).schema)
-    return stored.where(~F.col("deleted")).select("id", *od.STATE_FIELDS, "last_entry_id")
+    nothing = spark.createDataFrame([], schema)
+    stored = read_keyed(spark, table, nothing.schema)
+    return (nothing if stored is None else stored).where(~F.col("deleted")).select("id", *od.STATE_FIELDS, "last_entry_id")
 
 
 def change_insert_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ from storepulse.operators import activity as act
 from storepulse.operators import orders as od
 from storepulse.operators import reports as rp
 from storepulse.operators import sales as sl
-from storepulse.operators.common import check_date
+from storepulse.operators.common import check_date, day_before
 from storepulse.sources import read_table
 
 
-def _dau(spark, data_dir):
-    return act.dau_rows(read_table(spark, data_dir, "startup_log"))
+def _dau(spark, data_dir, day: str | None = None):
+    """DAU rows; with ``day``, those of that day and the day before, read from their start-ups alone."""
+    log = read_table(spark, data_dir, "startup_log")
+    return act.dau_rows(log if day is None else act.on_days(log, day_before(day), day))
 
 
 def _orders(spark, data_dir):
@@ -44,16 +46,19 @@ def _order_day(spark, data_dir, d: str | None) -> str:
 def _metric_inputs(spark, data_dir, metric, d):
     rp.check_metric(metric)
     if metric == "dau":
-        return _dau(spark, data_dir), None, _dau_day(spark, data_dir, d)
+        day = _dau_day(spark, data_dir, d)
+        return _dau(spark, data_dir, day), None, day
     return None, _orders(spark, data_dir), _order_day(spark, data_dir, d)
 
 
 def dau_total(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
-    return rp.dau_total(_dau(spark, data_dir), _dau_day(spark, data_dir, d))
+    day = _dau_day(spark, data_dir, d)
+    return rp.dau_total(_dau(spark, data_dir, day), day)
 
 
 def dau_hourly(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
-    return rp.dau_hourly(_dau(spark, data_dir), _dau_day(spark, data_dir, d))
+    day = _dau_day(spark, data_dir, d)
+    return rp.dau_hourly(_dau(spark, data_dir, day), day)
 
 
 def order_amount_total(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
@@ -81,7 +86,7 @@ def hourly_zero_fill(spark: SparkSession, data_dir: str, metric: str = "dau", d:
 
 def realtime_total(spark: SparkSession, data_dir: str, d: str | None = None) -> DataFrame:
     day = _dau_day(spark, data_dir, d)
-    return rp.realtime_total(day, _dau(spark, data_dir), _first_seen(spark, data_dir), _orders(spark, data_dir))
+    return rp.realtime_total(day, _dau(spark, data_dir, day), _first_seen(spark, data_dir), _orders(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

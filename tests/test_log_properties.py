@@ -32,6 +32,8 @@ def _body(draw_obj, kind, cut):
         return json.dumps([draw_obj])
     if kind == 5:
         return text + " " + text
+    if kind > 5:
+        return text + ["]", "}", "] more", "],[", "},{", " more"][cut % 6]
     return text
 
 
@@ -50,7 +52,7 @@ def _expected(body):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(OBJECTS, st.integers(0, 5), st.integers(0, 1000)), min_size=1, max_size=12))
+@given(st.lists(st.tuples(OBJECTS, st.integers(0, 7), st.integers(0, 1000)), min_size=1, max_size=12))
 def test_stamp_and_reject_agree_with_strict_parser(spark, cases):
     bodies = [_body(obj, kind, cut) for obj, kind, cut in cases]
     rows = [(i, b) for i, b in enumerate(bodies)]
