@@ -10,8 +10,8 @@ those on which the rules say little.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -25,32 +25,57 @@ FIT_ROWS = 6000
 MIN_SCORE = 0.5
 # Size of a vote beside all trigrams together.
 VOTE_WEIGHT = 0.3
-SYMBOL = re.compile(r"[#*$%&|<>]")
+SYMBOLS = "#*$%&|<>"
+SENTENCE_ENDS = [ord(c) for c in ".!?"]
+SPACE, LETTER, CAPITAL = 1, 2, 3
+ROLL = np.uint64(0x9E3779B97F4A7C15)
 LABELLERS = ("symbols", "capitals", "word_length", "short_words", "sentences", "letters", "doubling", "pairs", "phrases")
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """SPACE, LETTER, CAPITAL or 0 for every code point."""
+    every = np.arange(0x110000, dtype="<u4").view("<U1")
+    tests = [np.strings.isupper(every) & np.strings.isalpha(every), np.strings.isalpha(every), np.strings.isspace(every)]
+    return np.select(tests, [CAPITAL, LETTER, SPACE], 0).astype(np.uint8)
+
+
+def distinct(codes: np.ndarray) -> int:
+    """How many different codes there are."""
+    codes = np.sort(codes)
+    return int((codes[1:] != codes[:-1]).sum()) + 1
+
+
 def votes(text: str | None) -> str:
     """One character per labeller: ``+`` good, ``-`` bad, ``0`` no opinion."""
     words = (text or "").split()
     if len(words) < 5:
         return "0" * len(LABELLERS)
-    n, chars = len(words), sum(map(len, words))
-    spoken = [w for w in words if any(map(str.isalpha, w))]
-    symbols = len(SYMBOL.findall(text)) / chars
-    letters = sum(map(str.isalpha, text)) or 1
-    capitals = sum(map(str.isupper, text)) / letters
-    short = sum(len(w) <= 3 for w in spoken) / n
-    ends = sum(w[-1] in ".!?" for w in words) / n
-    doubled = sum(map(str.__eq__, words, words[1:])) / n
-    pairs = len(set(zip(words, words[1:], strict=False))) / (n - 1)
-    phrases = len(set(zip(words, words[2:], words[4:], strict=False))) / (n - 4)
+    chars = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = character_kinds()[chars]
+    spaces, alphabetic = kinds == SPACE, kinds >= LETTER
+    starts = np.flatnonzero(~spaces & np.concatenate([[True], spaces[:-1]]))
+    lasts = np.flatnonzero(~spaces & np.concatenate([spaces[1:], [True]]))
+    spoken = np.logical_or.reduceat(alphabetic, starts)  # words with a letter
+    numbers: dict[str, int] = {}
+    codes = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.uint64)
+    next_but_one = codes[:-2] * ROLL + codes[2:]
+
+    n, n_chars = len(words), int((lasts - starts).sum()) + len(words)
+    symbols = sum(map(text.count, SYMBOLS)) / n_chars
+    capitals = int((kinds == CAPITAL).sum()) / (int(alphabetic.sum()) or 1)
+    short = int((spoken & (lasts - starts < 3)).sum()) / n
+    ends = int(np.isin(chars[lasts], SENTENCE_ENDS).sum()) / n
+    doubled = int((codes[1:] == codes[:-1]).sum()) / n
+    pairs = distinct(codes[:-1] * ROLL + codes[1:]) / (n - 1)
+    phrases = distinct(next_but_one[:-2] * ROLL + codes[4:]) / (n - 4)
     marks = [
         (symbols < 0.01, symbols > 0.05),
         (capitals < 0.15, capitals > 0.4),
-        (3 <= chars / n <= 9, chars / n > 12 or chars / n < 2),
+        (3 <= n_chars / n <= 9, n_chars / n > 12 or n_chars / n < 2),
         (short > 0.2, short < 0.1),
         (0.02 < ends < 0.3, ends < 0.01 or ends > 0.5),
-        (len(spoken) > 0.95 * n, len(spoken) < 0.8 * n),
+        (spoken.sum() > 0.95 * n, spoken.sum() < 0.8 * n),
         (doubled < 0.02, doubled > 0.1),
         (pairs > 0.75, pairs < 0.6),
         (phrases > 0.75, phrases < 0.6),
