@@ -65,19 +65,20 @@ def inserted_records(order_changes: DataFrame, dedupe: bool = True) -> DataFrame
     )
 
 
-def record_texts(order_changes: DataFrame) -> DataFrame:
+def record_texts(order_changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """(entry_id, row_no, record): each inserted row as one JSON object of strings."""
-    return inserted_rows(order_changes).select("entry_id", "row_no", record_json(F.col("after")).alias("record"))
+    return inserted_rows(order_changes, dedupe).select("entry_id", "row_no", record_json(F.col("after")).alias("record"))
 
 
 def order_row_changes(order_changes: DataFrame) -> DataFrame:
     """Every changed order row in commit order: entry_id, row_no, kind, id and image.
 
     Inserts and updates carry the after image and its id; deletes carry the id
-    of the before image and no image.
+    of the before image and no image. Redelivered entries give their changes
+    again; picking the latest change per order ignores them.
     """
     is_order_row = (F.col("entry_type") == "ROWDATA") & (F.col("table_name") == ORDER_TABLE)
-    exploded = entries(order_changes).where(is_order_row).select(
+    exploded = order_changes.where(is_order_row).select(
         "entry_id", "event_type", F.posexplode("rows").alias("row_no", "r")
     )
     is_delete = F.col("event_type") == "DELETE"

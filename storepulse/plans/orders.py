@@ -3,8 +3,9 @@
 Order inserts from the change feed become stored orders: amount as an exact
 decimal, phone masked, create date and hour split from the local create
 time. The order table is partitioned by ``create_date`` and keyed by ``id``;
-the insert with the greatest (entry_id, row_no) wins, so loading the feed in
-any split, or twice, gives the same table. Records that cannot be keyed,
+the insert with the greatest (entry_id, row_no) wins, also if it moves the
+order to another date, so loading the feed in any split, or twice, gives the
+same table. Records that cannot be keyed,
 dated or priced go to a rejects table instead of failing the job.
 """
 
@@ -18,7 +19,7 @@ from storepulse.operators import orders as od
 from storepulse.operators.common import midpoint, split_loads
 from storepulse.schemas import ORDER_FIELDS, ORDER_TABLE_COLUMNS
 from storepulse.session import new_workspace
-from storepulse.sinks.keyed_table import bucket_of, read_keyed, upsert
+from storepulse.sinks.keyed_table import bucket_of, read_keyed, touched_partitions, upsert
 from storepulse.sources import read_stream, read_table
 
 def latest():
@@ -29,6 +30,9 @@ RECORD_KEY = ["entry_id", "row_no"]
 ENTRY_BLOCK = 1_000_000
 # Hash buckets of the current-state table, keyed by order id.
 STATE_BUCKETS = 64
+# Order ids per partition of the index of dates. Ids are handed out in ascending order, so a batch touches few.
+ID_BLOCK = 1_000_000
+DATES_SCHEMA = "id string, create_date string, entry_id bigint, row_no int, block bigint"
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,23 +43,57 @@ def entry_block(col: str = "entry_id"):
     return F.floor(F.col(col) / F.lit(ENTRY_BLOCK)).cast("bigint")
 
 
+def id_block():
+    """Partition of an order id in the index of dates: its range, or a bucket below 0 if it is no number."""
+    by_range = F.floor(F.col("id").try_cast("bigint") / F.lit(ID_BLOCK))
+    return F.coalesce(by_range, -1 - F.pmod(F.xxhash64("id"), F.lit(STATE_BUCKETS))).cast("bigint")
+
+
+def with_moves(spark: SparkSession, good: DataFrame, index: str) -> DataFrame:
+    """Rows to store for the latest inserts ``good``, given each stored order's date in ``index``.
+
+    An insert older than the stored one is left out. One that gives its order
+    another date comes out twice: as the order, and with ``moved`` true under
+    the old date, where it takes the place of the row that no longer holds.
+    """
+    stored = read_keyed(spark, index, spark.createDataFrame([], DATES_SCHEMA).schema)
+    if stored is None:
+        return good.withColumn("moved", F.lit(False))
+    blocks = touched_partitions(good.select(id_block().alias("block")), "block")
+    known = stored.where(F.col("block").isin(blocks)).select(
+        "id", F.col("create_date").alias("old_date"), F.struct("entry_id", "row_no").alias("old")
+    )
+    current = good.join(known, "id", "left").where(F.col("old").isNull() | (F.struct("entry_id", "row_no") >= F.col("old")))
+    dates = F.when(F.col("old_date") != F.col("create_date"), F.array("create_date", "old_date")).otherwise(F.array("create_date"))
+    placed = current.withColumn("date", F.explode(dates)).withColumn("moved", F.col("date") != F.col("create_date"))
+    return placed.withColumn("create_date", F.col("date")).select(*good.columns, "moved")
+
+
 def load_orders(spark: SparkSession, change_batch: DataFrame, work: str) -> dict:
-    """Upsert one batch of change entries into ``work``/orders; rejects into ``work``/rejects."""
+    """Upsert one batch of change entries into ``work``/orders; rejects into ``work``/rejects.
+
+    ``work``/order_dates tells where each order is stored. It is written last,
+    so a batch repeated after a crash finds the same moves again.
+    """
     records = ch.inserted_records(change_batch, dedupe=False).checkpoint(eager=True)
     bad = od.rejected(records).withColumn("block", entry_block())
     upsert(spark, bad, work + "/rejects", RECORD_KEY, "block", [F.col("entry_id")], compare_cols=["entry_id"])
-    good = od.prepared(records)
-    return upsert(spark, good, work + "/orders", ["id"], "create_date", latest(), compare_cols=["entry_id", "row_no"])
+    good = od.latest_per_id(od.prepared(records)).checkpoint(eager=True)
+    rows = with_moves(spark, good, work + "/order_dates")
+    counts = upsert(spark, rows, work + "/orders", ["id", "create_date"], "create_date", latest(), compare_cols=RECORD_KEY)
+    dates = good.select("id", "create_date", *RECORD_KEY, id_block().alias("block"))
+    upsert(spark, dates, work + "/order_dates", ["id"], "block", latest(), compare_cols=RECORD_KEY)
+    return counts
 
 
 def read_orders(spark: SparkSession, work: str) -> DataFrame:
     """The stored order table."""
     schema = ", ".join(f"{c} decimal(18,2)" if c == "total_amount" else f"{c} string" for c in ORDER_FIELDS)
-    schema += ", create_hour string, entry_id bigint, row_no int, create_date string"
+    schema += ", create_hour string, entry_id bigint, row_no int, moved boolean, create_date string"
     stored = read_keyed(spark, work + "/orders", spark.createDataFrame([], schema).schema)
     if stored is None:
         return spark.createDataFrame([], schema).select(*ORDER_TABLE_COLUMNS)
-    return stored.select(*ORDER_TABLE_COLUMNS)
+    return stored.where(~F.col("moved")).select(*ORDER_TABLE_COLUMNS)
 
 
 def order_load(spark: SparkSession, data_dir: str, loads: int = 1) -> DataFrame:
@@ -79,7 +117,7 @@ def order_upsert(spark: SparkSession, data_dir: str, cut: int | None = None) ->
 
 def relay_batch(spark: SparkSession, change_batch: DataFrame, topic: str) -> dict:
     """Publish each inserted order row of a batch as one JSON message, keyed by feed position."""
-    msgs = ch.record_texts(change_batch).select("entry_id", "row_no", F.col("record").alias("value"))
+    msgs = ch.record_texts(change_batch, dedupe=False).select("entry_id", "row_no", F.col("record").alias("value"))
     return upsert(spark, msgs.withColumn("block", entry_block()), topic, RECORD_KEY, "block", [F.col("entry_id")],
                   compare_cols=["entry_id"])
 
@@ -92,17 +130,20 @@ def read_relay(spark: SparkSession, topic: str) -> DataFrame:
     return stored.select("entry_id", "row_no", "value")
 
 
+def start_order_relay(spark: SparkSession, source_dir: str, work: str, available_now: bool = False, **source):
+    """Start relaying the change feed to ``work``/topic; ``source`` goes to ``read_stream``."""
+    stream = read_stream(spark, source_dir, "order_changes", **source)
+    writer = stream.writeStream.foreachBatch(lambda df, _id: relay_batch(spark, df, work + "/topic")).option(
+        "checkpointLocation", work + "/checkpoint"
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()
+
+
 def order_feed_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay the change feed to the order topic as a stream; read the topic back."""
     work = new_workspace(spark, "relay")
-    stream = read_stream(spark, data_dir, "order_changes")
-    query = (
-        stream.writeStream.foreachBatch(lambda df, _id: relay_batch(spark, df, work + "/topic"))
-        .option("checkpointLocation", work + "/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_order_relay(spark, data_dir, work, available_now=True).awaitTermination()
     return read_relay(spark, work + "/topic")
 
 

@@ -10,14 +10,16 @@ from storepulse.sources import read_stream
 
 
 def start_order_stream(spark: SparkSession, source_dir: str, work: str, available_now: bool = False,
-                       files_per_batch: int | None = None, pattern: str | None = None):
+                       **source):
     """Start the streaming order job; each micro-batch upserts orders and rejects.
 
+    ``source`` goes to ``read_stream``: a Kafka feed, files per batch, file names.
+
     Production runs use the 5-second trigger; ``available_now`` drains what
     has landed and stops. The checkpoint under ``work`` makes restarts resume,
     and the keyed upserts make a replayed batch harmless.
     """
-    stream = read_stream(spark, source_dir, "order_changes", files_per_batch=files_per_batch, pattern=pattern)
+    stream = read_stream(spark, source_dir, "order_changes", **source)
     writer = stream.writeStream.foreachBatch(lambda df, _id: load_orders(spark, df, work)).option(
         "checkpointLocation", work + "/checkpoint"
     )
