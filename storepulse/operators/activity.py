@@ -133,12 +133,8 @@ def new_device_count(first_seen: DataFrame, d: str) -> DataFrame:
     return counted.select(F.lit(d).alias("log_date"), "new_devices")
 
 
-def late_startups(startup_log: DataFrame, delay_minutes: int = 10) -> DataFrame:
-    """Per UTC date: messages, late messages and the largest shortfall.
-
-    Arrival order is ``msg_id`` order. A message is late when its ``ts`` is
-    below the greatest ``ts`` of messages with smaller ids, minus the delay;
-    the shortfall is how far below that bound it falls.
+def with_progress(startup_log: DataFrame) -> DataFrame:
+    """(msg_id, ts, progress): per message, the greatest ``ts`` of messages with smaller ids.
 
     The running maximum is computed in blocks of ``msg_id``: a per-block
     maximum, an exclusive prefix over the (few) block rows, then a running
@@ -148,21 +144,30 @@ def late_startups(startup_log: DataFrame, delay_minutes: int = 10) -> DataFrame:
     are then dropped with ``lag`` over the same window, so de-duplication
     costs no extra shuffle.
     """
-    delay_ms = int(delay_minutes) * 60_000
     msgs = startup_log.select("msg_id", "ts").withColumn("block", F.floor(F.col("msg_id") / F.lit(LATENESS_BLOCK)))
     block_max = msgs.groupBy("block").agg(F.max("ts").alias("block_max"))
     before_block = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_prefix = block_max.select("block", F.max("block_max").over(before_block).alias("prefix_max"))
     by_id = Window.partitionBy("block").orderBy("msg_id")
     earlier_ids = by_id.rangeBetween(Window.unboundedPreceding, -1)
-    progress = (
+    return (
         msgs.join(block_prefix, "block", "left")
         .withColumn("progress", F.greatest(F.col("prefix_max"), F.max("ts").over(earlier_ids)))
         .withColumn("copy", F.lag("msg_id").over(by_id) == F.col("msg_id"))
         .where(~F.coalesce(F.col("copy"), F.lit(False)))
+        .select("msg_id", "ts", "progress")
     )
-    shortfall = F.col("progress") - F.lit(delay_ms) - F.col("ts")
-    flagged = progress.withColumn("shortfall", F.when(shortfall > 0, shortfall))
+
+
+def late_startups(startup_log: DataFrame, delay_minutes: int = 10) -> DataFrame:
+    """Per UTC date: messages, late messages and the largest shortfall.
+
+    Arrival order is ``msg_id`` order. A message is late when its ``ts`` is
+    below the greatest ``ts`` of messages with smaller ids, minus the delay;
+    the shortfall is how far below that bound it falls.
+    """
+    shortfall = F.col("progress") - F.lit(int(delay_minutes) * 60_000) - F.col("ts")
+    flagged = with_progress(startup_log).withColumn("shortfall", F.when(shortfall > 0, shortfall))
     return (
         flagged.withColumn("log_date", log_date("ts", "UTC"))
         .groupBy("log_date")

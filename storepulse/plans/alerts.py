@@ -36,7 +36,8 @@ def device_coupon_profile(spark: SparkSession, data_dir: str, length_ms: int = a
 
 def alert_rule(spark: SparkSession, data_dir: str, length_ms: int = al.DEFAULT_LENGTH_MS,
                slide_ms: int = al.DEFAULT_SLIDE_MS, min_accounts: int = al.DEFAULT_MIN_ACCOUNTS) -> DataFrame:
-    return al.alerting_windows(device_coupon_profile(spark, data_dir, length_ms, slide_ms), min_accounts)
+    events = al.candidate_events(al.device_events(_events(spark, data_dir)), length_ms, min_accounts)
+    return al.alerting_windows(al.window_profiles(events, length_ms, slide_ms), min_accounts)
 
 
 def alert_record(spark: SparkSession, data_dir: str, length_ms: int = al.DEFAULT_LENGTH_MS,

@@ -102,14 +102,14 @@ def read_topic(spark: SparkSession, out: str, topic: str) -> DataFrame:
     return stored.select("line_id", "ts", "value", "log_date")
 
 
-def run_collector(spark: SparkSession, source_dir: str, out: str, checkpoint: str, available_now: bool = True):
-    """Run the collector as a stream over landed log-line files.
+def run_collector(spark: SparkSession, source_dir: str, out: str, checkpoint: str, available_now: bool = True, **source):
+    """Run the collector as a stream over log lines; ``source`` goes to ``read_stream``.
 
     Each micro-batch goes through :func:`collect_batch`; the checkpoint makes
     a restart continue after the last committed batch, and the keyed outputs
     make a replayed batch harmless.
     """
-    stream = read_stream(spark, source_dir, "log_lines")
+    stream = read_stream(spark, source_dir, "log_lines", **source)
     writer = stream.writeStream.foreachBatch(lambda df, _id: collect_batch(spark, df, out)).option(
         "checkpointLocation", checkpoint
     )

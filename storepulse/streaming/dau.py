@@ -5,7 +5,7 @@ Each micro-batch is reduced to first start-ups and upserted into the DAU table
 its row, and batch boundaries never change the final table. The table itself
 is the only state: nothing grows in a streaming state store, so closed days
 cost nothing between batches. A progress table records, per batch, how many
-rows arrived later than ``delay_minutes`` behind the stream's progress.
+messages arrived more than ``delay_minutes`` behind the stream's progress.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.operators.activity import with_progress
 from storepulse.plans.dau import load_dau, read_dau
 from storepulse.session import new_workspace
 from storepulse.sinks.keyed_table import read_keyed, upsert
@@ -26,20 +27,20 @@ PROGRESS_BLOCK = 10_000
 
 def record_progress(spark: SparkSession, batch: DataFrame, batch_id: int, progress: str, delay_minutes: int,
                     stages: dict) -> dict:
-    """Record a batch's rows, the rows later than the delay behind all earlier
-    batches, and its de-duplication stage counts."""
+    """Record a batch's rows, its late messages and its de-duplication stage counts.
+
+    A message is late if its ``ts`` is more than the delay below the greatest
+    one of all earlier batches and of smaller message ids in its own batch.
+    """
     schema = spark.createDataFrame([], PROGRESS_SCHEMA).schema
     stored = read_keyed(spark, progress, schema)
     before = None
     if stored is not None:
         before = stored.where(F.col("batch_id") < batch_id).agg(F.max("max_ts").alias("m")).first()["m"]
-    bound = F.lit(None).cast("bigint") if before is None else F.lit(int(before) - int(delay_minutes) * 60_000)
-    stats = batch.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("ts") < bound).alias("late"),
-        F.max("ts").alias("max_ts"),
-    ).select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"), "rows_in", F.col("late").cast("bigint").alias("late"),
+    bound = F.greatest(F.col("progress"), F.lit(before).cast("bigint")) - F.lit(int(delay_minutes) * 60_000)
+    late = with_progress(batch).where(F.col("ts") < bound).count()
+    stats = batch.agg(F.count(F.lit(1)).alias("rows_in"), F.max("ts").alias("max_ts")).select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"), "rows_in", F.lit(late).cast("bigint").alias("late"),
         "max_ts",
         F.lit(stages["after_first"]).cast("bigint").alias("after_first"),
         F.lit(stages["after_unseen"]).cast("bigint").alias("after_unseen"),
@@ -59,6 +60,18 @@ def dau_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str, z
     record_progress(spark, batch, batch_id, work + "/progress", delay_minutes, stages)
 
 
+def skip_landed(spark: SparkSession, stream: DataFrame, work: str) -> None:
+    """On a job's first start, mark all that has landed as read without storing it.
+
+    A note under ``work`` tells that this is done, so that a restart skips nothing.
+    """
+    if read_keyed(spark, work + "/started", spark.createDataFrame([], "id bigint").schema) is not None:
+        return
+    skipping = stream.writeStream.foreachBatch(lambda _df, _id: None).option("checkpointLocation", work + "/checkpoint")
+    skipping.trigger(availableNow=True).start().awaitTermination()
+    spark.range(1).write.mode("overwrite").parquet(work + "/started")
+
+
 def start_dau_stream(
     spark: SparkSession,
     source_dir: str,
@@ -70,15 +83,19 @@ def start_dau_stream(
     fmt: str = "parquet",
     options: dict | None = None,
     pattern: str | None = None,
+    from_latest: bool = False,
 ):
     """Start the DAU stream reading landed start-up messages; state and progress live under ``work``.
 
     The trigger is 5 seconds; ``available_now`` drains what has landed and
     stops. Restarting with the same ``work`` resumes after the last committed
-    micro-batch, and a replayed batch leaves the table unchanged.
+    micro-batch, and a replayed batch leaves the table unchanged. With
+    ``from_latest`` the first start leaves out what has landed before it.
     """
     stream = read_stream(spark, source_dir, "startup_log", fmt=fmt, files_per_batch=files_per_batch, options=options,
                          pattern=pattern)
+    if from_latest:
+        skip_landed(spark, stream, work)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: dau_batch(spark, df, batch_id, work, zone, delay_minutes)
     ).option("checkpointLocation", work + "/checkpoint")

@@ -12,7 +12,9 @@ from storepulse.operators import changes as ch
 from storepulse.operators import orders as od
 from storepulse.plans.dau import load_dau, read_dau, read_dau_day
 from storepulse.plans.orders import load_orders, merge_order_state, read_orders
+from storepulse.schemas import TABLES
 from storepulse.sources import read_table
+from storepulse.sources.streams import bound_messages
 from storepulse.streaming.dau import read_progress, start_dau_stream
 from storepulse.streaming.orders import start_order_stream
 
@@ -163,6 +165,45 @@ def test_order_stream_equals_batch(spark, scratch, small_dir):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_an_order_whose_date_moves_keeps_one_row(spark, scratch):
+    days = ["2026-03-05 10:00:00", "2026-03-06 10:00:00", "2026-03-05 11:00:00", "2026-03-07 10:00:00"]
+    entries = [(n, "ROWDATA", "order_info", "INSERT", [(None, _order(1, ct=ct)), (None, _order(f"x{n}"))]) for n, ct in enumerate(days)]
+    for k, order in enumerate([(0, 1, 2, 3), (3, 0, 1, 2), (1, 0, 2, 2), (0, 1, 0, 1)]):
+        for n in order:
+            load_orders(spark, _feed(spark, [entries[n]]), f"{scratch}/{k}")
+        stored = {r["id"]: r["create_time"] for r in read_orders(spark, f"{scratch}/{k}").collect()}
+        assert read_orders(spark, f"{scratch}/{k}").count() == len(stored) == len(set(order)) + 1
+        assert stored["1"] == days[max(order)]
+
+
+def test_first_start_leaves_out_what_has_landed(spark, scratch):
+    def run():
+        start_dau_stream(spark, scratch + "/land/*", scratch + "/work", available_now=True, pattern="*.parquet",
+                         from_latest=True).awaitTermination()
+        return {r["mid"] for r in read_dau(spark, scratch + "/work/table").collect()}
+
+    seen = []
+    for n, mid in enumerate("abc"):
+        _starts(spark, [(n, mid, MIDNIGHT + n)]).write.parquet(f"{scratch}/land/{n}")
+        seen.append(run())
+    assert seen == [set(), {"b"}, {"b", "c"}]
+
+
+def test_stream_counts_late_messages_inside_a_batch(spark, scratch, small_dir):
+    start_dau_stream(spark, small_dir, scratch, available_now=True).awaitTermination()
+    late = read_progress(spark, scratch).agg(F.sum("late")).first()[0]
+    want = act.late_startups(read_table(spark, small_dir, "startup_log")).agg(F.sum("late")).first()[0]
+    assert late == want > 0
+
+
+def test_kafka_messages_are_numbered_by_their_position(spark):
+    raw = spark.createDataFrame(
+        [(0, 7, b'{"mid":"a","ts":5}'), (1, 7, b'{"mid":"b","ts":6,"msg_id":3}')], "partition int, offset long, value binary"
+    )
+    rows = bound_messages(raw, TABLES["startup_log"]).collect()
+    assert [(r["msg_id"], r["mid"], r["ts"]) for r in rows] == [(7, "a", 5), ((1 << 48) + 7, "b", 6)]
+
+
 def test_state_merge_deletes_across_batches(spark, scratch):
     table = scratch + "/state"
     merge_order_state(spark, _feed(spark, [(1, "ROWDATA", "order_info", "INSERT", [(None, _order(1))])]), table)
