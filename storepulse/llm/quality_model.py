@@ -154,13 +154,18 @@ def fit_quality_model(docs: DataFrame, fit_rows: int = FIT_ROWS, steps: int = 30
     An empty table gives a model that scores every text 0.5.
     """
     counts = docs.select(vote_patterns(F.col("text")).alias("votes")).groupBy("votes").count()
-    posteriors = fit_labellers({r["votes"]: r["count"] for r in counts.collect()})  # 3 ** 9 rows at most
+    found = {r["votes"]: r["count"] for r in counts.collect()}  # 3 ** 9 rows at most
+    posteriors = fit_labellers(found)
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t).astype(np.float16).tobytes() for t in texts], dtype=object)
 
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    # Hashes are spread evenly, so the first rows in their order lie below this; only those are sorted.
+    share = min((fit_rows + 10 * fit_rows**0.5) / max(sum(found.values()), 1), 1.0)
+    place = F.xxhash64("doc_id")
+    likely = docs.select("doc_id", "text").where(place <= F.lit(share * 2.0**64 - 2.0**63))
+    sample = likely.orderBy(place, "doc_id").limit(fit_rows)
     rows = sample.select(vote_patterns(F.col("text")).alias("votes"), packed("text").alias("x")).collect()
     weights, bias = np.zeros(BUCKETS, np.float32), 0.0
     if rows:
