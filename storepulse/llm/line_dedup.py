@@ -24,8 +24,10 @@ from xxhash import xxh64_intdigest
 from storepulse.llm.groups import group_numbers, in_cells, pairs_within, sorted_groups, to_compare
 
 MAX_EDITS = 2
-# Shorter lines are headings, cells or closing words: they repeat by nature and are all kept.
-MIN_CHARS = 30
+# The fewest characters that can be cut into segments; shorter lines are repeats only if they are equal.
+MIN_CHARS = MAX_EDITS + 1
+# A line of these alone is blank. Blank lines set text apart and are all kept.
+BLANK = " \t\x0b\f\r"
 SEED = 42
 # Texts whose marks are sent on together.
 MARK_TEXTS = 500
@@ -169,16 +171,17 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
 
     Of the lines within ``max_edits`` of each other the first stays, in order of
     doc_id and line number; a line near one that went for this reason goes too.
-    Lines of under ``min_chars`` characters always stay. Null and empty texts
-    stay as they are. Repeated rows with the same id and text are one document
-    and keep the same lines; rows with a null id come first in order.
+    Lines of under ``min_chars`` characters go only if they equal an earlier one,
+    and blank lines always stay. Null and empty texts stay as they are. Repeated
+    rows with the same id and text are one document and keep the same lines; rows
+    with a null id come first in order.
     """
     if "n_lines" in docs.columns or "n_dropped" in docs.columns:
         raise ValueError("docs already has n_lines or n_dropped")
     slim = docs.select("doc_id", "text")
     lines = (
         slim.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .where(F.length("text") >= min_chars)
+        .where(F.btrim("text", F.lit(BLANK)) != "")
         .select("doc_id", "line_no", F.xxhash64("text").alias("line"), F.xxhash64(F.lit(1), "text").alias("check"))
     )
     firsts = lines.groupBy("line", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("line", "at.*")
@@ -196,7 +199,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
             left = set() if stay is None else set(stay.tolist())
             own, kept = text.split("\n"), []
             for line in own:
-                if len(line) < min_chars:
+                if not line.strip(BLANK):
                     kept.append(line)
                 elif (h := line_hash(line)) in left:
                     left.discard(h)  # a second time in the same text it is a repeat

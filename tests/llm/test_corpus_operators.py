@@ -56,16 +56,22 @@ def test_repeated_lines_against_brute_force(spark, monkeypatch, block):
     for doc_id, text, *_ in rows:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 6:
+            if not line.strip():
                 kept.append(line)
             elif line not in seen:
-                if not any(edits(line, other) <= 2 for other in seen):
+                if len(line) < 6 or not any(edits(line, other) <= 2 for other in seen if len(other) >= 6):
                     kept.append(line)
                 seen.append(line)
         assert got[doc_id].text == (None if text is None else "\n".join(kept))
     assert got[0].asDict().keys() == {"doc_id", "text", "source", "lang", "n_lines", "n_dropped"}
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [(1, "All rights reserved.\n\nOK\n \t", "s", "x"), (2, "New.\nAll rights reserved.\n\nOK\nno\n \t\nAll right reserved", "s", "x")]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("New.\n\nno\n \t", 3)}
+
+
 def test_every_near_fingerprint_shares_an_anchor(spark):
     rng = np.random.default_rng(1)
     a = rng.integers(-(2**63), 2**63 - 1, 400)
