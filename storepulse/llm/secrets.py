@@ -2,8 +2,9 @@
 
 A vocabulary built from ordinary text packs words into few tokens, but cuts
 random strings into pieces of one or two characters. So a string that gets few
-characters per token is likely a key or password. Digests and identifiers are
-left out first: they look random too, but give nothing away.
+characters per token is likely a key or password. Digests are left out: they
+look random too, but give nothing away. So are identifiers, whose underscores
+and capitals cost many tokens, if the words in them are ordinary ones.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ DIGEST = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 )
-# Names, paths and numbers: words of two letters or more with at most a short number behind each.
-IDENTIFIER = re.compile(r"(?:[+/_=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,4}+)++[+/_=-]*+|[0-9+/_=-]++")
+NUMBER = re.compile(r"[0-9+/_=-]+")
+# The form of names and paths: words of two letters or more with at most a short number behind each.
+IDENTIFIER = re.compile(r"(?:[+/_=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,4}+)++[+/_=-]*+")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 MAX_CHARS_PER_TOKEN = 2.0
 
 RESULT = "n_assign bigint, n_access bigint, n_hex bigint, n_random bigint, base_spans string, spans string"
@@ -55,9 +58,18 @@ def vocabulary(ranks_file: str) -> tiktoken.Encoding:
 
 
 def looks_random(string: str, tokens: tiktoken.Encoding) -> bool:
-    if DIGEST.fullmatch(string) or IDENTIFIER.fullmatch(string):
+    if DIGEST.fullmatch(string) or NUMBER.fullmatch(string):
         return False
-    return len(string) <= MAX_CHARS_PER_TOKEN * len(tokens.encode_ordinary(string))
+    if len(string) > MAX_CHARS_PER_TOKEN * len(tokens.encode_ordinary(string)):
+        return False
+    return not IDENTIFIER.fullmatch(string) or not has_ordinary_words(string, tokens)
+
+
+def has_ordinary_words(name: str, tokens: tiktoken.Encoding) -> bool:
+    """Whether the words of a name get many characters per token, each written as it is most common."""
+    words = WORD.findall(name)
+    fewest = sum(min(len(tokens.encode_ordinary(form)) for form in (w, w.lower(), " " + w.lower())) for w in words)
+    return sum(map(len, words)) > MAX_CHARS_PER_TOKEN * fewest
 
 
 def find_secrets(text: str, tokens: tiktoken.Encoding) -> list[tuple[int, int, int]]:
