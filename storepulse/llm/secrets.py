@@ -78,14 +78,16 @@ def find_secrets(text: str, tokens: tiktoken.Encoding) -> list[tuple[int, int, i
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted(found)
-    k = 0
-    last = -1  # furthest end of the known spans that start before the candidate's end
+    k = at = 0
     for m in CANDIDATE.finditer(text):
+        at, parts = max(at, m.start()), []  # what the known spans leave of the candidate
         while k < len(known) and known[k][0] < m.end():
-            last = max(last, known[k][2])
+            parts.append((at, known[k][0]))
+            at = max(at, known[k][2])
             k += 1
-        if last <= m.start() and looks_random(m[0], tokens):
-            found.append((m.start(), 3, m.end()))
+        for start, end in [*parts, (at, m.end())]:
+            if CANDIDATE.fullmatch(text, start, end) and looks_random(text[start:end], tokens):
+                found.append((start, 3, end))
     return sorted(found)
 
 
@@ -98,8 +100,8 @@ def secrets(text: Column, ranks_file: str | None = None) -> Column:
     """Struct of RESULT for each text: a count per kind and the spans in code points.
 
     Each pattern's spans do not overlap, but those of different patterns may.
-    A random string is only given where no pattern found anything. A null text
-    is read as an empty one and has no secrets.
+    Where a pattern's span covers part of a string, only the rest is judged as a
+    random one. A null text is read as an empty one and has no secrets.
     """
     path = ranks_file or default_ranks()
 
