@@ -33,8 +33,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     send_few_texts(spark)
-    firsts = simhash.near_duplicates(docs).select(F.col("component_id").alias("first")).distinct()
-    return docs.join(firsts, docs.doc_id.eqNullSafe(firsts["first"]), "left_semi").dropDuplicates(["doc_id"])
+    return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -150,3 +150,25 @@ def near_duplicates(
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: that with the smallest doc_id.
+
+    Among equal ids the smallest hash of the text decides. A row with a null id
+    stays only if no row of its group has an id. Groups follow from the texts
+    alone, so different texts under one id, or without any, are kept apart.
+    """
+    text_hash = F.xxhash64("text")
+    prints = docs.select("doc_id", text_hash.alias("text_hash"), fingerprints(F.col("text"), shingle_words).alias("fingerprint"))
+    # Fingerprints are read twice; the texts only once.
+    prints = prints.checkpoint(eager=True)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    labels = components(links(firsts.select("fingerprint"), max_bits)).select(F.col("node").alias("fingerprint"), "label")
+    group = F.coalesce("label", "fingerprint").alias("group")
+    chosen = firsts.join(labels, "fingerprint", "left").groupBy(group).agg(F.min("first").alias("first")).select("first.*")
+    hashed = docs.withColumn("text_hash", text_hash)
+    same = hashed.doc_id.eqNullSafe(chosen.doc_id) & (hashed.text_hash == chosen.text_hash)
+    # Rows that are left with the same id and text are copies of one document.
+    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")

@@ -109,6 +109,18 @@ def test_near_documents_against_brute_force(spark, monkeypatch, block):
     assert sorted((str(r.doc_id), r.fingerprint, str(r.component_id)) for r in found) == want
 
 
+def test_one_document_of_each_group_stays(spark, scratch):
+    import corpus_pipeline
+
+    rng = random.Random(10)
+    a, b, c, d, e = (" ".join(f"w{rng.randint(0, 10**6)}" for _ in range(60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (None, c), (7, c), (3, c), (5, d), (5, e), (5, e), (9, None), (None, "")]
+    docs = spark.createDataFrame([(k, t, "s", "x") for k, t in rows], DOCS)
+    kept = dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, [(r.doc_id, r.text) for r in kept.collect()])) == sorted(map(str, [(None, a), (None, b), (3, c), (5, d), (5, e), (9, None)]))
+
+
 def test_mix_meets_its_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "RANGE_ROWS", 7)
     rng = random.Random(6)
