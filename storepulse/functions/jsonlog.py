@@ -8,6 +8,10 @@ as ``{"a":1}] more``, leaves the other open and so is no JSON.
 
 The reject reason, the topic, the stamped text and the decoded fields all read
 the value parsed inside brackets.
+
+Parsing turns numbers into machine numbers, which changes long integers,
+trailing zeros and exponents. Bodies with such numbers are parsed with every
+number as a marked string, and the marks are taken off again in what is read.
 """
 
 from __future__ import annotations
@@ -23,9 +27,45 @@ REASON_NOT_JSON = "not_json"
 
 OBJECT_TYPE = "map<string,variant>"
 
+# Trimmed from both ends of a body.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+# A number that may not survive parsing: a fraction, an exponent, 19 digits or more, or minus zero.
+FRAGILE_NUMBER = r"[0-9][.eE]|[0-9]{19}|-0"
+# A string without quotes or backslashes inside, or a JSON number in the place of a value.
+STRING_OR_NUMBER = (
+    r'("[^"]*+")|(?<![^\s,:\[])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}]|\s*+\z)'
+)
+# Control characters that no valid body holds unescaped. A number's text is marked with the first
+# one; strings that hold the first one in escaped form get the second one after it.
+MARK, NO_MARK = "\x01", "\x02"
+MARKED_NUMBER = r'(?:^\x01|"\\u0001)(-?[0-9][0-9.eE+-]*+)(?:"|\z)'
+ESCAPED_MARK, ESCAPED_NO_MARK = r"\u0001", r"\u0001\u0002"
+
+
+def with_numbers_as_text(body: Column) -> Column:
+    """The body with its numbers as marked strings, if one of them would not survive parsing."""
+    # Other escapes for quotes and backslashes, so that a string ends at the next quote.
+    text = F.replace(F.replace(body, F.lit("\\\\"), F.lit(r"\u005c")), F.lit('\\"'), F.lit(r"\u0022"))
+    text = F.replace(text, F.lit(ESCAPED_MARK), F.lit(ESCAPED_NO_MARK))
+    text = F.replace(F.regexp_replace(text, STRING_OR_NUMBER, f"$1{MARK}$2{NO_MARK}"), F.lit(MARK + NO_MARK), F.lit(""))
+    text = F.replace(F.replace(text, F.lit(MARK), F.lit('"' + ESCAPED_MARK)), F.lit(NO_MARK), F.lit('"'))
+    return F.when(body.rlike(FRAGILE_NUMBER) & ~body.rlike(f"[{MARK}{NO_MARK}]"), text).otherwise(body)
+
+
+def with_numbers(text: Column) -> Column:
+    """Text read from a body, with numbers as they were sent.
+
+    ``text`` is one field's text, or JSON text of a whole object. It is used
+    once, as generated code grows with each repetition.
+    """
+    numbers = F.regexp_replace(text, MARKED_NUMBER, "$1")
+    json_unmarked = F.replace(numbers, F.lit(ESCAPED_NO_MARK), F.lit(ESCAPED_MARK))
+    return F.replace(json_unmarked, F.lit(MARK + NO_MARK), F.lit(MARK))
+
 
 def parse_wrapped(body: Column) -> Column:
-    """VARIANT array holding the body's top-level values; null when not JSON."""
+    """VARIANT array holding the top-level values of a body prepared by :func:`with_numbers_as_text`; null when not JSON."""
     inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     closed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
     return F.when(closed, inside)
@@ -42,7 +82,7 @@ def reject_reason(body: Column, wrapped: Column, fields: Column) -> Column:
     n_values = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
     return (
         F.when(body.isNull(), F.lit(REASON_NULL))
-        .when(body.rlike(r"^\s*$"), F.lit(REASON_EMPTY))
+        .when(F.btrim(body, F.lit(WHITE_SPACE)) == "", F.lit(REASON_EMPTY))
         .when(wrapped.isNull() | (n_values != 1), F.lit(REASON_NOT_JSON))
         .when(fields.isNull(), F.lit(REASON_NOT_OBJECT))
     )
@@ -52,7 +92,7 @@ def stamp(fields: Column, ts_ms: Column) -> Column:
     """The object with field ``ts`` set to ``ts_ms``, as JSON text.
 
     Every other field keeps its value, nested or not; a client ``ts`` of any
-    type is dropped.
+    type is dropped. Numbers stay marked until :func:`with_numbers`.
     """
     kept = F.map_filter(fields, lambda k, v: k != F.lit("ts"))
     stamped = F.map_concat(kept, F.create_map(F.lit("ts"), F.parse_json(ts_ms.cast("string"))))
@@ -60,8 +100,8 @@ def stamp(fields: Column, ts_ms: Column) -> Column:
 
 
 def field_text(fields: Column, name: str) -> Column:
-    """One field as text: strings as they are, numbers as decimal text,
-    nested values as JSON text; missing fields and JSON null give null."""
+    """One field as text: strings as they are, numbers marked, nested values
+    as JSON text; missing fields and JSON null give null."""
     return F.try_variant_get(F.try_element_at(fields, F.lit(name)), "$", "string")
 
 

@@ -45,7 +45,9 @@ def utc_date_of_instant(ts: Column | str) -> Column:
 
 
 def valid_date_text(text: Column) -> Column:
-    """The text itself when it is a real calendar date 'yyyy-MM-dd', else null."""
-    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))
-    return F.when(shaped & parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == text), text)
+    """The text itself when it is a real calendar date 'yyyy-MM-dd' from year 1 on, else null.
+
+    A DATE has no zone, so a day that some zone skipped is valid too.
+    """
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~text.startswith("0000")
+    return F.when(shaped & text.try_cast("date").isNotNull(), text)

@@ -23,12 +23,15 @@ def parsed_lines(log_lines: DataFrame) -> DataFrame:
     """
     log_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.col("body")
+    # One step per column: an expression used more than once is then worked out once.
     return (
-        log_lines.withColumn("_wrapped", jsonlog.parse_wrapped(body))
+        log_lines.withColumn("_json", F.btrim(body, F.lit(jsonlog.WHITE_SPACE)))
+        .withColumn("_json", jsonlog.with_numbers_as_text(F.col("_json")))
+        .withColumn("_wrapped", jsonlog.parse_wrapped(F.col("_json")))
         .withColumn("fields", jsonlog.object_fields(F.col("_wrapped")))
         .withColumn("reason", jsonlog.reject_reason(body, F.col("_wrapped"), F.col("fields")))
         .withColumn("ts", epoch_millis("recv_ts"))
-        .drop("_wrapped")
+        .drop("_wrapped", "_json")
     )
 
 
@@ -46,7 +49,7 @@ def accepted_from_parsed(parsed: DataFrame) -> DataFrame:
         jsonlog.topic_of(F.col("fields")).alias("topic"),
         log_date("ts", "UTC").alias("log_date"),
         "ts",
-        jsonlog.stamp(F.col("fields"), F.col("ts")).alias("value"),
+        jsonlog.with_numbers(jsonlog.stamp(F.col("fields"), F.col("ts"))).alias("value"),
         "fields",
     )
 
@@ -71,24 +74,19 @@ def routed(log_lines: DataFrame) -> DataFrame:
     return accepted(log_lines).select("line_id", "topic")
 
 
-def _decode(acc: DataFrame, names: list[str]) -> list:
-    cols = []
-    for name in names:
-        source = "type" if name == "log_type" else name
-        cols.append(jsonlog.field_text(F.col("fields"), source).alias(name))
-    return cols
+def _decoded(acc: DataFrame, names: list[str]) -> DataFrame:
+    fields = {n: jsonlog.field_text(F.col("fields"), "type" if n == "log_type" else n) for n in names}
+    return acc.select("line_id", *[jsonlog.with_numbers(text).alias(n) for n, text in fields.items()], "ts")
 
 
 def startup_records(log_lines: DataFrame) -> DataFrame:
     """Start-up topic lines bound to the start-up record; ``ts`` is the receive time."""
-    acc = accepted(log_lines).where(F.col("topic") == "startup")
-    return acc.select("line_id", *_decode(acc, STARTUP_RECORD), "ts")
+    return _decoded(accepted(log_lines).where(F.col("topic") == "startup"), STARTUP_RECORD)
 
 
 def event_records(log_lines: DataFrame) -> DataFrame:
     """Event topic lines bound to the event record, numbers read as text."""
-    acc = accepted(log_lines).where(F.col("topic") == "event")
-    return acc.select("line_id", *_decode(acc, EVENT_RECORD), "ts")
+    return _decoded(accepted(log_lines).where(F.col("topic") == "event"), EVENT_RECORD)
 
 
 def raw_startups(log_lines: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -129,6 +129,8 @@ def repair_dau_day(spark: SparkSession, archive: DataFrame, table: str, d: str,
     # The archived text already carries the receive time as ts.
     ts = F.get_json_object(F.col("body"), "$.ts").cast("bigint")
     stamped = lines.withColumn("recv_ts", F.timestamp_millis(ts))
+    # Cut here, as filters on decoded fields would otherwise take each line's text apart once more.
+    stamped = stamped.checkpoint(eager=True)
     firsts = raw_first_startups(stamped, zone).where(F.col("log_date") == F.lit(d))
     # Only partitions with a row are replaced, so a day without start-ups gets one that no reader shows.
     blank = spark.createDataFrame([(d,)], "log_date string").select(

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from storepulse.operators.common import first_per_key
 
+NOTES_SCHEMA = "partition string"
+
 
 def read_keyed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame | None:
     """The stored table, or None when nothing has been written yet."""
@@ -39,6 +41,45 @@ def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
+def unstored(batch: DataFrame, stored: DataFrame | None, key: list[str], partition_col: str) -> DataFrame:
+    """Rows of a batch of messages to append: one of each key that ``stored`` lacks.
+
+    Rows with equal keys are copies of one message. ``stored`` has at least the
+    key and partition columns. Only keys are grouped and joined. The rows move
+    in a shuffle only if some keys repeat or are stored, so new messages, the
+    usual case, pass straight through. The batch is read more than once.
+    """
+    keys = batch.groupBy(*key, partition_col).agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    if stored is None:
+        again = keys.where("repeated").withColumn("stored", F.lit(False))
+    else:
+        present = stored.where(F.col(partition_col).isin(touched_partitions(batch, partition_col)))
+        present = present.select(*key).distinct().withColumn("stored", F.lit(True))
+        again = keys.join(present, key, "left").withColumn("stored", F.coalesce("stored", F.lit(False))).where("repeated OR stored")
+    again = again.select(*key, "stored").checkpoint(eager=True)
+    if again.isEmpty():
+        return batch
+    once = batch.join(again.where("NOT stored"), key, "left_semi").dropDuplicates(key)
+    return batch.join(again, key, "left_anti").unionByName(once)
+
+
+def note_changes(spark: SparkSession, notes: str, partitions: list) -> None:
+    """Add partition values to the list at ``notes`` of those that were, or may have been, written."""
+    if partitions:
+        spark.createDataFrame([(str(p),) for p in partitions], NOTES_SCHEMA).coalesce(1).write.mode("append").parquet(notes)
+
+
+def noted_changes(spark: SparkSession, notes: str) -> list[str]:
+    """Distinct partition values noted since the last :func:`clear_changes`."""
+    noted = read_keyed(spark, notes, spark.createDataFrame([], NOTES_SCHEMA).schema)
+    return [] if noted is None else sorted(r[0] for r in noted.distinct().collect())
+
+
+def clear_changes(spark: SparkSession, notes: str) -> None:
+    """Empty the list at ``notes``, once whatever depends on those partitions is up to date."""
+    spark.createDataFrame([], NOTES_SCHEMA).write.mode("overwrite").parquet(notes)
+
+
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
@@ -50,6 +91,7 @@ def upsert(
     batch_wins: bool = False,
     count_keys: bool = False,
     compare_cols: list[str] | None = None,
+    notes: str | None = None,
 ) -> dict:
     """Merge ``batch`` into the table at ``path``; per key the row first in ``prefer`` wins.
 
@@ -63,7 +105,9 @@ def upsert(
     With ``batch_wins`` a batch row replaces a stored row of the same key
     whatever ``prefer`` says (last write wins) unless it is identical;
     ``prefer`` then only orders rows inside the batch. With ``count_keys``
-    the result counts the keys offered and those not stored before.
+    the result counts the keys offered and those not stored before. With
+    ``notes`` the partitions that change are noted there before they are
+    written, so that a crash in between loses none of them.
     """
     reduced = first_per_key(batch, key, prefer).checkpoint(eager=True)
     parts = touched_partitions(reduced, partition_col)
@@ -75,7 +119,9 @@ def upsert(
         if count_keys:
             n = reduced.count()
             counts |= {"keys": n, "new_keys": n}
-        _write(reduced, path, partition_col, fmt, "append")
+        if notes:
+            note_changes(spark, notes, parts)
+        write_partitions(reduced, path, partition_col, fmt)
         return counts
     existing = stored.where(F.col(partition_col).isin(parts)).select(*reduced.columns)
     if batch_wins:
@@ -88,6 +134,8 @@ def upsert(
         won = first_per_key(tagged, key, prefer + [F.col("_src")]).where(F.col("_src") == 1).select(*key)
         winners = reduced.join(won, key, "left_semi")
     winners = winners.checkpoint(eager=True)
+    if notes:
+        note_changes(spark, notes, touched_partitions(winners, partition_col))
     stored_keys = existing.select(*key)
     replacing = winners.join(stored_keys, key, "left_semi")
     rewrite = touched_partitions(replacing, partition_col)
@@ -97,34 +145,35 @@ def upsert(
         in_rewrite = F.col(partition_col).isin(rewrite)
         kept = existing.where(in_rewrite).join(winners.select(*key), key, "left_anti")
         merged = kept.unionByName(winners.where(in_rewrite)).checkpoint(eager=True)
-        _write(merged, path, partition_col, fmt, "overwrite")
+        write_partitions(merged, path, partition_col, fmt, "overwrite")
         winners = winners.where(~in_rewrite)
-    _write(winners, path, partition_col, fmt, "append")
+    write_partitions(winners, path, partition_col, fmt)
     return counts
 
 
-def _write(rows: DataFrame, path: str, partition_col: str, fmt: str, mode: str) -> None:
-    """Append rows, or replace the partitions present in them (dynamic overwrite)."""
-    _overwrite_partitions(rows, path, partition_col, fmt, mode)
-
+def write_partitions(rows: DataFrame, path: str, partition_cols: str | list[str], fmt: str = "parquet", mode: str = "append") -> None:
+    """Append rows, or with mode ``overwrite`` replace the partitions present in them.
 
-def _overwrite_partitions(rows: DataFrame, path: str, partition_col: str, fmt: str, mode: str = "overwrite") -> None:
-    # Rebalance on the partition column: each partition folder gets a few
-    # files instead of one per task, and AQE splits an oversized partition
-    # across tasks instead of sending it all to one.
+    The rows are rebalanced on the partition columns: each partition folder gets
+    a few files instead of one per task, and AQE splits an oversized partition
+    across tasks instead of sending it all to one.
+    """
+    cols = [partition_cols] if isinstance(partition_cols, str) else partition_cols
     (
-        rows.hint("rebalance", partition_col)
+        rows.hint("rebalance", *cols)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*cols)
         .format(fmt)
         .save(path)
     )
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
+def replace_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, partition_cols: str | list[str], fmt: str = "parquet"
+) -> None:
     """Replace whole partitions with ``rows``; partitions absent from ``rows`` stay as they were."""
-    _overwrite_partitions(rows.checkpoint(eager=True), path, partition_col, fmt)
+    write_partitions(rows.checkpoint(eager=True), path, partition_cols, fmt, "overwrite")
 
 
 def bucket_of(key: Column, buckets: int) -> Column:

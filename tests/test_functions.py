@@ -93,3 +93,33 @@ def test_decode_numbers_and_nested_as_text(spark):
 def test_parse_is_one_pass_over_variant(spark):
     fields = jsonlog.object_fields(jsonlog.parse_wrapped(F.lit('{"a":1}')))
     assert spark.range(1).select(F.map_keys(fields)).first()[0] == ["a"]
+
+
+def test_numbers_keep_their_text(spark):
+    body = (
+        '{"type":"startup","mid":12345678901234567890123,"uid":1.10,"os":12345678.25e1,"ch":{"a":1e400,"b":[-0, 2.50]},'
+        '"vs":"1.10 \\"x\\" \\\\ \\u00017.0","area":-0,"appid":7}'
+    )
+    row = lg.startup_records(_lines(spark, [body])).first()
+    assert (row["mid"], row["uid"], row["os"], row["area"], row["appid"]) == (
+        "12345678901234567890123", "1.10", "12345678.25e1", "-0", "7",
+    )
+    assert row["ch"] == '{"a":1e400,"b":[-0,2.50]}'
+    assert row["vs"] == '1.10 "x" \\ \x017.0'
+
+
+def test_bad_numbers_stay_rejected_and_white_space_is_trimmed(spark):
+    bad = ['{"a":01.5}', '{"a":1.}', '{"a":.5}', '{1.5 :2}', '{1.5}', '{"a" 1.5}', '{"a":1.5 2.5}', '{"a":+1.5}', '{"a":1.5,}', '{"a":--1.5}']
+    good = ['\x0c {"a":1.5}\t\x0b', '{"a":1.5}']
+    reasons = {r["body"]: r["reason"] for r in lg.rejects(_lines(spark, bad + good + ["\x0c"])).collect()}
+    assert reasons == dict.fromkeys(bad, "not_json") | {"\x0c": "empty"}
+
+
+def test_dates_hold_in_every_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Apia")  # had no 2011-12-30
+    try:
+        df = spark.createDataFrame([("2011-12-30 10:00:00",)], "ct string")
+        assert df.select(of.create_date(F.col("ct"))).first()[0] == "2011-12-30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
