@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import host_reputation, line_dedup, mixing, piece_tokens, quality_model, repetition, secrets, simhash, token_shards
+from storepulse.llm import host_reputation, lexical_search, line_dedup, mixing, piece_tokens, quality_model, repetition, secrets, simhash, token_shards
 from storepulse.llm.words import send_few_texts
 from storepulse.session import new_workspace
 from storepulse.sources.tables import table_path
@@ -85,3 +85,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     reputations = host_reputation.host_reputations(host_reputation.page_outcomes(pages))
     return host_reputation.judge_urls(pages, reputations)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(item_id, rank, doc_id, score): the 20 documents that share most with each benchmark item."""
+    return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
