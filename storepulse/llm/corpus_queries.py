@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import host_reputation, lexical_search, line_dedup, mixing, piece_tokens, quality_model, repetition, secrets, simhash, token_shards
+from storepulse.llm import byte_model, host_reputation, lexical_search, line_dedup, mixing, piece_tokens, quality_model, repetition, secrets, simhash, token_shards
 from storepulse.llm.words import send_few_texts
 from storepulse.session import new_workspace
 from storepulse.sources.tables import table_path
@@ -90,3 +90,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """(item_id, rank, doc_id, score): the 20 documents that share most with each benchmark item."""
     return lexical_search.best_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, held_out, counts, base_score, score): every document by a byte model that knows four fifths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    scores = byte_model.score_texts(docs, ~held_out)
+    return scores.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
