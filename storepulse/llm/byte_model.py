@@ -47,6 +47,8 @@ TOPICS = 64
 TRIE_WEIGHT = 100_000
 EDGE, FOLLOWER, ESCAPE = range(3)
 SUMMARY = "kind int, prefix binary, code bigint, n bigint"
+# Tasks send their summaries in so many parts, each in one row.
+PARTS = 64
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -188,15 +190,36 @@ def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alone[level.edges()] = False
         alone[level.context[level.symbol == PAD]] = False
         codes[ESCAPE].append(np.stack(escape_codes(*(x[alone] for x in level.totals()), level.depth)))
-    columns = [pa.array(c, t) for c, t in zip(list(zip(*edges, strict=True)) or [()] * 3, (pa.binary(), pa.int64(), pa.int64()), strict=True)]
-    yield pa.RecordBatch.from_arrays([pa.array([EDGE] * len(edges), pa.int32()), *columns], ["kind", "prefix", "code", "n"])
+    columns = [[EDGE] * len(edges), *(list(zip(*edges, strict=True)) or [()] * 3)]
     for kind, parts in codes.items():
-        code, n = np.concatenate(parts, axis=1)
-        each, place = np.unique(code, return_inverse=True)
-        total = np.zeros(each.size, np.int64)
-        np.add.at(total, place, n)
-        nothing = pa.array([b""] * each.size, pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array([kind] * each.size, pa.int32()), nothing, each, total], ["kind", "prefix", "code", "n"])
+        each, n = added(*np.concatenate(parts, axis=1))
+        columns = [[*old, *new] for old, new in zip(columns, ([kind] * each.size, [b""] * each.size, each.tolist(), n.tolist()), strict=True)]
+    part = np.array(columns[2], np.int64) % PARTS
+    order = np.argsort(part, kind="stable")
+    ends = pa.array(np.searchsorted(part[order], np.arange(PARTS + 1)), pa.int32())
+    types = (pa.int32(), pa.binary(), pa.int64(), pa.int64())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(c, t).take(pa.array(order))) for c, t in zip(columns, types, strict=True)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), *lists], ["part", "kind", "prefix", "code", "n"])
+
+
+def added(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different code, and the sum of its numbers."""
+    each, place = np.unique(codes, return_inverse=True)
+    total = np.zeros(each.size, np.int64)
+    np.add.at(total, place, n)
+    return each, total
+
+
+def summary_of(ranges: DataFrame) -> pa.Table:
+    """The summaries of all ranges of sorted words, added up."""
+
+    def merge(rows: pa.Table) -> pa.Table:
+        keys = ["kind", "prefix", "code"]
+        flat = pa.table({c: pa.compute.list_flatten(rows[c]) for c in [*keys, "n"]})
+        return flat.group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+
+    packed = "part int, kind array<int>, prefix array<binary>, code array<bigint>, n array<bigint>"
+    return ranges.mapInArrow(summarise, packed).groupBy("part").applyInArrow(merge, SUMMARY).toArrow()
 
 
 @dataclass
@@ -309,8 +332,7 @@ class SharedModel:
 def score_words(counts: DataFrame, n_words: int) -> DataFrame:
     """(word, n, score): the log10 probability of every word under the model of all of them."""
     ranges = counts.repartitionByRange(n_words // RANGE_WORDS + 1, "word").sortWithinPartitions("word").checkpoint(eager=True)
-    summary = ranges.mapInArrow(summarise, SUMMARY).groupBy("kind", "prefix", "code").agg(F.sum("n").alias("n"))
-    shared = SharedModel.of(summary.toArrow())
+    shared = SharedModel.of(summary_of(ranges))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = one_range(batches)
