@@ -24,8 +24,8 @@ from xxhash import xxh64_intdigest
 from storepulse.llm.groups import group_numbers, in_cells, pairs_within, sorted_groups, to_compare
 
 MAX_EDITS = 2
-# The fewest characters that can be cut into segments; shorter lines are repeats only if they are equal.
-MIN_CHARS = MAX_EDITS + 1
+# A line may differ by one edit for so many characters; shorter lines are repeats only if they are equal.
+CHARS_PER_EDIT = 10
 # A line of these alone is blank. Blank lines set text apart and are all kept.
 BLANK = " \t\x0b\f\r"
 SEED = 42
@@ -109,8 +109,9 @@ def letters(line: str) -> int:
     return int(np.packbits(np.bincount(codes, minlength=64).astype(np.uint8) & 1).view(">u8")[0])
 
 
-def earlier_lines_like(docs: DataFrame, firsts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """(doc_id, line_no) of first occurrences within ``max_edits`` of an earlier first occurrence."""
+def earlier_lines_like(docs: DataFrame, firsts: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+    """(doc_id, doc, line_no) of first occurrences that are nearly equal to an earlier first occurrence."""
+    min_chars = max(chars_per_edit, max_edits + 1)
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a repeated line gives its marks once per task
@@ -135,11 +136,11 @@ def earlier_lines_like(docs: DataFrame, firsts: DataFrame, max_edits: int, min_c
         .select("mark", "n", "line")
         .distinct()
     )
-    places = shared.join(firsts, "line").groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line", "mark", "n")).alias("found"))
+    places = shared.join(firsts, "line").groupBy("doc_id", "doc").agg(F.collect_list(F.struct("line_no", "line", "mark", "n")).alias("found"))
     rows = (
-        docs.join(places, docs.doc_id.eqNullSafe(places.doc_id))
-        .select(docs.doc_id, F.split("text", "\n").alias("lines"), F.explode("found").alias("f"))
-        .select("doc_id", "f.*", F.get("lines", F.col("f.line_no")).alias("text"))
+        docs.join(places, docs.doc_id.eqNullSafe(places.doc_id) & (docs.doc == places.doc))
+        .select(docs.doc_id, docs.doc, F.split("text", "\n").alias("lines"), F.explode("found").alias("f"))
+        .select("doc_id", "doc", "f.*", F.get("lines", F.col("f.line_no")).alias("text"))
         .where(F.xxhash64("text") == F.col("line"))
     )
     cells = in_cells(rows, "mark", "n", F.col("line"))
@@ -155,39 +156,41 @@ def earlier_lines_like(docs: DataFrame, firsts: DataFrame, max_edits: int, min_c
                 a, b = a[open_], b[open_]
                 alike = np.bitwise_count(bits[a] ^ bits[b]) <= 2 * max_edits
                 for i, j in zip(a[alike].tolist(), b[alike].tolist(), strict=True):
-                    repeats[j] = within_edits(lines[i], lines[j], max_edits)
-            yield from table.select(["doc_id", "line_no"]).filter(pa.array(repeats)).to_batches()
+                    repeats[j] = within_edits(lines[i], lines[j], min(max_edits, max(size[i], size[j]) // chars_per_edit))
+            yield from table.select(["doc_id", "doc", "line_no"]).filter(pa.array(repeats)).to_batches()
 
     return (
-        cells.select("mark", "cell", "side", "doc_id", "line_no", "text")
-        .sortWithinPartitions("mark", "cell", "doc_id", "line_no")
-        .mapInArrow(compare, "doc_id bigint, line_no int")
+        cells.select("mark", "cell", "side", "doc_id", "doc", "line_no", "text")
+        .sortWithinPartitions("mark", "cell", "doc_id", "doc", "line_no")
+        .mapInArrow(compare, "doc_id bigint, doc bigint, line_no int")
         .distinct()
     )
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """``docs`` without repeated lines, plus ``n_lines`` and ``n_dropped``.
 
-    Of the lines within ``max_edits`` of each other the first stays, in order of
-    doc_id and line number; a line near one that went for this reason goes too.
-    Lines of under ``min_chars`` characters go only if they equal an earlier one,
-    and blank lines always stay. Null and empty texts stay as they are. Repeated
-    rows with the same id and text are one document and keep the same lines; rows
-    with a null id come first in order.
+    Of nearly equal lines the first stays, in order of doc_id and line number; a
+    line near one that went for this reason goes too. Two lines are nearly equal if
+    they differ by one edit for each ``chars_per_edit`` characters of the longer one,
+    and by ``max_edits`` at most. Lines of fewer characters go only if they equal an
+    earlier one, and blank lines always stay. Null and empty texts stay as they are.
+    Different texts under one id, or without any, are documents of their own, in
+    order of a hash. Repeated rows with the same id and text are one document and
+    keep the same lines; rows with a null id come first in order.
     """
     if "n_lines" in docs.columns or "n_dropped" in docs.columns:
         raise ValueError("docs already has n_lines or n_dropped")
-    slim = docs.select("doc_id", "text")
+    slim = docs.select("doc_id", F.xxhash64("text").alias("doc"), "text")
     lines = (
-        slim.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        slim.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(F.btrim("text", F.lit(BLANK)) != "")
-        .select("doc_id", "line_no", F.xxhash64("text").alias("line"), F.xxhash64(F.lit(1), "text").alias("check"))
+        .select("doc_id", "doc", "line_no", F.xxhash64("text").alias("line"), F.xxhash64(F.lit(1), "text").alias("check"))
     )
-    firsts = lines.groupBy("line", "check").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("line", "at.*")
-    near = earlier_lines_like(slim, firsts, max_edits, min_chars)
-    same_place = firsts.doc_id.eqNullSafe(near.doc_id) & (firsts.line_no == near.line_no)
-    stay = firsts.join(near, same_place, "left_anti").groupBy("doc_id").agg(F.collect_list("line").alias("stay"))
+    firsts = lines.groupBy("line", "check").agg(F.min(F.struct("doc_id", "doc", "line_no")).alias("at")).select("line", "at.*")
+    near = earlier_lines_like(slim, firsts, max_edits, chars_per_edit)
+    same_place = firsts.doc_id.eqNullSafe(near.doc_id) & (firsts.doc == near.doc) & (firsts.line_no == near.line_no)
+    stay = firsts.join(near, same_place, "left_anti").groupBy("doc_id", "doc").agg(F.collect_list("line").alias("stay"))
 
     @F.pandas_udf("text string, n_lines int, n_dropped int")
     def without(texts: pd.Series, stays: pd.Series) -> pd.DataFrame:
@@ -207,6 +210,9 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
             out.append(("\n".join(kept), len(own), len(own) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(stay, docs.doc_id.eqNullSafe(stay.doc_id), "left")
-    result = joined.select(*[docs[c] for c in docs.columns if c != "text"], without(docs.text, stay.stay).alias("new"))
-    return result.select(*[F.col("new.text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], "new.n_lines", "new.n_dropped")
+    joined = docs.join(stay, docs.doc_id.eqNullSafe(stay.doc_id) & (F.xxhash64(docs.text) == stay.doc), "left")
+    new = "_".join(["new", *docs.columns])  # no column has this name
+    result = joined.select(*[docs[c] for c in docs.columns if c != "text"], without(docs.text, stay.stay).alias(new))
+    parts = F.col(f"`{new}`")
+    own = [parts["text"].alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return result.select(*own, parts["n_lines"].alias("n_lines"), parts["n_dropped"].alias("n_dropped"))

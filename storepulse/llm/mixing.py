@@ -1,6 +1,6 @@
 """Mixing sources to target weights, by word counts.
 
-Every document gets a random key, the hash of its id. Keys are spread evenly,
+Every document gets a random key, the hash of its id and text. Keys are spread evenly,
 so equal ranges of them hold about equally many documents: each source is cut
 into key ranges, the ranges' word counts are summed up in order, and inside
 each range a running sum says how many words come before a document. A source
@@ -47,22 +47,27 @@ def source_targets(sizes: DataFrame, weight: Column, share: float, max_repeats:
     )
 
 
+def random_key(seed: int) -> Column:
+    """A hash of each document from 0 to 2 ** 63; only equal documents share one."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+
+
 def mix_sources(
     docs: DataFrame, weight: Column | None = None, share: float = 1.0, max_repeats: float = MAX_REPEATS, seed: int = 1
 ) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) for every row of ``docs``.
+    """(doc_id, source, size, source_size, target, taken, key) for every row of ``docs``.
 
     ``weight`` is an expression over ``source`` and its ``place`` in code-point
     order, null last; it must be positive. ``size`` counts words; a null text
     has none. ``taken`` is how many words the mix takes, repeats counted. The
     taken words of a source add up to its target, rounded to whole words.
-    Rows with equal ids are taken in order of their sizes; reruns agree.
+    Documents are taken in order of a random ``key``; reruns agree.
     """
     keyed = docs.select(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("key"),
+        random_key(seed).alias("key"),
     )
     sizes = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_rows"))
     targets = source_targets(sizes, cycling_weight() if weight is None else weight, share, max_repeats)
@@ -84,22 +89,22 @@ def mix_sources(
     times = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0))
     rest = budget - times * F.col("source_size") - F.col("start") - F.col("inside")
     taken = times * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"), "key")
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 1, **options) -> DataFrame:
     """The documents of the mix, as whole rows of ``docs``: as often as ``mix_sources`` takes them.
 
     A document that the mix takes in part is taken whole if at least half of it
     is wanted, so a source's words differ from its target by half a document
-    at most. A document without words is left out. Rows that share an id must
-    be equal; of them, one is used.
+    at most. A document without words is left out. Documents may share an id or
+    have none. Rows equal in id and text are all taken equally often.
     """
-    taken = mix_sources(docs, **options)
-    times = taken.where("size > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    taken = mix_sources(docs, seed=seed, **options).where("size > 0")
+    times = taken.groupBy("source", "key").agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("of"), random_key(seed).alias("at"))
     return (
-        docs.join(times, docs.doc_id.eqNullSafe(times.doc_id))
-        .where("times > 0")
-        .select(docs["*"], F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(times.where("times > 0"), rows["of"].eqNullSafe(times.source) & (rows["at"] == times.key))
+        .select("row", F.explode(F.sequence(F.lit(1), "times")))
+        .select("row.*")
     )

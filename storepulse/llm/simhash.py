@@ -168,7 +168,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     labels = components(links(firsts.select("fingerprint"), max_bits)).select(F.col("node").alias("fingerprint"), "label")
     group = F.coalesce("label", "fingerprint").alias("group")
     chosen = firsts.join(labels, "fingerprint", "left").groupBy(group).agg(F.min("first").alias("first")).select("first.*")
-    hashed = docs.withColumn("text_hash", text_hash)
-    same = hashed.doc_id.eqNullSafe(chosen.doc_id) & (hashed.text_hash == chosen.text_hash)
+    hashed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_hash.alias("hash"))
+    same = hashed.id.eqNullSafe(chosen.doc_id) & (hashed.hash == chosen.text_hash)
     # Rows that are left with the same id and text are copies of one document.
-    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+    return hashed.join(chosen, same, "left_semi").dropDuplicates(["id", "hash"]).select("row.*")

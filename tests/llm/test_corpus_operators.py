@@ -51,7 +51,7 @@ def test_repeated_lines_against_brute_force(spark, monkeypatch, block):
     seeds = ["".join(rng.choice("abcdefgh ") for _ in range(rng.randint(8, 30))) for _ in range(12)]
     rows = [(k, "\n".join(changed(rng.choice(seeds), rng.randint(0, 3), rng) for _ in range(rng.randint(0, 6))), "s", "x") for k in range(60)]
     rows += [(100, None, None, None), (101, "", "s", "x"), (102, "é" * 40 + "\nshort\nshort", "s", "x"), (103, "é" * 39, "s", "x")]
-    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS), min_chars=6).collect()}
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS), chars_per_edit=6).collect()}
     seen: list[str] = []
     for doc_id, text, *_ in rows:
         kept = []
@@ -59,7 +59,7 @@ def test_repeated_lines_against_brute_force(spark, monkeypatch, block):
             if not line.strip():
                 kept.append(line)
             elif line not in seen:
-                if len(line) < 6 or not any(edits(line, other) <= 2 for other in seen if len(other) >= 6):
+                if len(line) < 6 or not any(edits(line, other) <= min(2, max(len(line), len(other)) // 6) for other in seen if len(other) >= 6):
                     kept.append(line)
                 seen.append(line)
         assert got[doc_id].text == (None if text is None else "\n".join(kept))
@@ -72,6 +72,48 @@ def test_short_lines_repeat_too(spark):
     assert got == {1: (rows[0][1], 0), 2: ("New.\n\nno\n \t", 3)}
 
 
+def test_short_lines_that_repeat_nothing_stay(spark):
+    text = "Page 12\nPrice: 10\n2019"
+    rows = [(1, text, "s", "x"), (2, "Page 34\nPrice: 25\n2021\n2019", "s", "x")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: text, 2: "Page 34\nPrice: 25\n2021"}
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    texts = ["The first line is here.\nOne more line of text.", "The first line was here.\nNothing like it stands anywhere.", "The first line is here!\nAlone."]
+    for doc_id in (7, None):
+        rows = [(doc_id, t, "s", "x") for t in texts]
+        got = [r.text for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()]
+        assert {"One more line of text.", "Nothing like it stands anywhere.", "Alone."} <= {line for t in got for line in t.split("\n")}
+        assert sum("The first line" in t for t in got) in (1, 2)  # the second and third are three edits apart
+
+
+def test_all_stages_on_shared_ids_and_clashing_columns(spark, scratch):
+    """Made-up documents without ids or with shared ones, and with columns that the stages use inside."""
+    import corpus_pipeline
+
+    rng = random.Random(5)
+    names = "new times text_hash key row at of hash stay doc line mark".split()
+    rows = []
+    for k in range(90):
+        text = "\n".join(" ".join(f"w{rng.randint(0, 5000)}" for _ in range(12)) for _ in range(rng.randint(6, 20)))
+        rows.append((rng.choice([None, 1, 2, k]), text, rng.choice(["a", "b", None]), *range(len(names))))
+    rows += rows[:3]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    for number, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        before = docs
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+        assert docs.columns == before.columns
+        assert all(tuple(r)[3:] == tuple(range(len(names))) for r in docs.collect())
+        if name != "source mix":
+            assert docs.select("text").distinct().count() == 90
+    targets = {r.source: r.target for r in mixing.mix_sources(before).select("source", "target").distinct().collect()}
+    longest = max(len(r.text.split()) for r in before.collect())
+    words = {s: sum(len(r.text.split()) for r in docs.collect() if r.source == s) for s in targets}
+    assert all(abs(words[s] - targets[s]) <= longest for s in targets)
+
+
 def test_every_near_fingerprint_shares_an_anchor(spark):
     rng = np.random.default_rng(1)
     a = rng.integers(-(2**63), 2**63 - 1, 400)
