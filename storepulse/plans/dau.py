@@ -27,16 +27,16 @@ def earliest():
     return [F.col("ts"), F.col("msg_id")]
 
 
-def load_dau(spark: SparkSession, startup_batch: DataFrame, table: str, zone: str = "UTC") -> dict:
+def load_dau(spark: SparkSession, startup_batch: DataFrame, table: str, zone: str = "UTC", notes: str | None = None) -> dict:
     """Upsert one load of start-up messages into the DAU table at ``table``.
 
     Returns the load's counts: rows in, keys after in-load first-per-device,
-    and keys not stored before.
+    and keys not stored before. With ``notes`` the dates that change are noted there.
     """
     rows_in = startup_batch.count()
     firsts = act.first_startup_with_id(act.startups(startup_batch, zone))
     counts = upsert(spark, firsts, table, DAU_KEY, "log_date", earliest(), count_keys=True,
-                    compare_cols=["ts", "msg_id"])
+                    compare_cols=["ts", "msg_id"], notes=notes)
     return {"rows_in": rows_in, "after_first": counts["keys"], "after_unseen": counts["new_keys"]}
 
 

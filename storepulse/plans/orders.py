@@ -43,10 +43,10 @@ def entry_block(col: str = "entry_id"):
     return F.floor(F.col(col) / F.lit(ENTRY_BLOCK)).cast("bigint")
 
 
-def id_block():
-    """Partition of an order id in the index of dates: its range, or a bucket below 0 if it is no number."""
-    by_range = F.floor(F.col("id").try_cast("bigint") / F.lit(ID_BLOCK))
-    return F.coalesce(by_range, -1 - F.pmod(F.xxhash64("id"), F.lit(STATE_BUCKETS))).cast("bigint")
+def id_block(col: str = "id"):
+    """Partition of an order id in tables keyed by it: its range, or a bucket below 0 if it is no number."""
+    by_range = F.floor(F.col(col).try_cast("bigint") / F.lit(ID_BLOCK))
+    return F.coalesce(by_range, -1 - F.pmod(F.xxhash64(col), F.lit(STATE_BUCKETS))).cast("bigint")
 
 
 def with_moves(spark: SparkSession, good: DataFrame, index: str) -> DataFrame:
@@ -69,18 +69,19 @@ def with_moves(spark: SparkSession, good: DataFrame, index: str) -> DataFrame:
     return placed.withColumn("create_date", F.col("date")).select(*good.columns, "moved")
 
 
-def load_orders(spark: SparkSession, change_batch: DataFrame, work: str) -> dict:
+def load_orders(spark: SparkSession, change_batch: DataFrame, work: str, notes: str | None = None) -> dict:
     """Upsert one batch of change entries into ``work``/orders; rejects into ``work``/rejects.
 
     ``work``/order_dates tells where each order is stored. It is written last,
-    so a batch repeated after a crash finds the same moves again.
+    so a batch repeated after a crash finds the same moves again. With ``notes``
+    the create dates that change are noted there.
     """
     records = ch.inserted_records(change_batch, dedupe=False).checkpoint(eager=True)
     bad = od.rejected(records).withColumn("block", entry_block())
     upsert(spark, bad, work + "/rejects", RECORD_KEY, "block", [F.col("entry_id")], compare_cols=["entry_id"])
     good = od.latest_per_id(od.prepared(records)).checkpoint(eager=True)
     rows = with_moves(spark, good, work + "/order_dates")
-    counts = upsert(spark, rows, work + "/orders", ["id", "create_date"], "create_date", latest(), compare_cols=RECORD_KEY)
+    counts = upsert(spark, rows, work + "/orders", ["id", "create_date"], "create_date", latest(), compare_cols=RECORD_KEY, notes=notes)
     dates = good.select("id", "create_date", *RECORD_KEY, id_block().alias("block"))
     upsert(spark, dates, work + "/order_dates", ["id"], "block", latest(), compare_cols=RECORD_KEY)
     return counts

@@ -1,6 +1,6 @@
 """Readers for the raw tables, as batches and as streams."""
 
 from storepulse.sources.tables import read_table, table_path
-from storepulse.sources.streams import read_stream
+from storepulse.sources.streams import read_landed, read_stream
 
-__all__ = ["read_table", "table_path", "read_stream"]
+__all__ = ["read_table", "table_path", "read_landed", "read_stream"]

@@ -17,7 +17,7 @@ from storepulse.operators.activity import with_progress
 from storepulse.plans.dau import load_dau, read_dau
 from storepulse.session import new_workspace
 from storepulse.sinks.keyed_table import read_keyed, upsert
-from storepulse.sources import read_stream
+from storepulse.sources import read_landed, read_stream
 
 PROGRESS_SCHEMA = ("batch_id bigint, rows_in bigint, late bigint, max_ts bigint, after_first bigint, "
                    "after_unseen bigint, block bigint")
@@ -60,16 +60,19 @@ def dau_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str, z
     record_progress(spark, batch, batch_id, work + "/progress", delay_minutes, stages)
 
 
-def skip_landed(spark: SparkSession, stream: DataFrame, work: str) -> None:
-    """On a job's first start, mark all that has landed as read without storing it.
+def earlier_files(spark: SparkSession, source_dir: str, work: str, **source) -> DataFrame:
+    """(file): the files that had landed before the job's first start, and one row without a name.
 
-    A note under ``work`` tells that this is done, so that a restart skips nothing.
+    They are listed under ``work`` before anything is read, in a single file, so a
+    job that stops at any point leaves out the same files when it starts again.
     """
-    if read_keyed(spark, work + "/started", spark.createDataFrame([], "id bigint").schema) is not None:
-        return
-    skipping = stream.writeStream.foreachBatch(lambda _df, _id: None).option("checkpointLocation", work + "/checkpoint")
-    skipping.trigger(availableNow=True).start().awaitTermination()
-    spark.range(1).write.mode("overwrite").parquet(work + "/started")
+    path, nothing = work + "/earlier_files", spark.createDataFrame([("",)], "file string")
+    noted = read_keyed(spark, path, nothing.schema)
+    if noted is None or noted.isEmpty():
+        landed = read_landed(spark, source_dir, "startup_log", **source)
+        found = nothing if landed is None else landed.select(F.col("_metadata.file_path").alias("file")).distinct().union(nothing)
+        found.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(nothing.schema).parquet(path)
 
 
 def start_dau_stream(
@@ -94,11 +97,17 @@ def start_dau_stream(
     """
     stream = read_stream(spark, source_dir, "startup_log", fmt=fmt, files_per_batch=files_per_batch, options=options,
                          pattern=pattern)
-    if from_latest:
-        skip_landed(spark, stream, work)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: dau_batch(spark, df, batch_id, work, zone, delay_minutes)
-    ).option("checkpointLocation", work + "/checkpoint")
+    earlier = None
+    if from_latest and fmt != "kafka":  # a first start on a bus begins at its latest messages anyway
+        earlier = earlier_files(spark, source_dir, work, fmt=fmt, pattern=pattern)
+        stream = stream.select("*", F.col("_metadata.file_path").alias("file"))
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        if earlier is not None:
+            batch = batch.join(earlier, "file", "left_anti").drop("file")
+        dau_batch(spark, batch, batch_id, work, zone, delay_minutes)
+
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", work + "/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
