@@ -28,14 +28,8 @@ def whole_years(birthday, on_date):
     return (F.year(on_date) - F.year(birthday) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
-def sale_detail(order_lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
-    """One wide sale row per order line whose order is stored.
-
-    Lines join the stored orders on the order id text (inner), then the buyer
-    and the catalogue item (left). No side is broadcast by hint: the planner
-    and AQE choose from measured sizes, so a growing user table falls back to
-    a shuffle join by itself.
-    """
+def sold_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order lines whose order is stored, joined on the order id text, with the order's buyer, province and date."""
     lines = order_lines.select(
         F.col("id").alias("order_detail_id"), "order_id", "sku_id", F.col("order_price").alias("sku_price"), "sku_num",
         F.col("order_id").cast("string").alias("order_key"),
@@ -46,6 +40,16 @@ def sale_detail(order_lines: DataFrame, orders: DataFrame, users: DataFrame, sku
         "province_id",
         F.col("create_date").alias("dt"),
     )
+    return lines.join(ords, "order_key")
+
+
+def sale_detail(order_lines: DataFrame, orders: DataFrame, users: DataFrame, skus: DataFrame) -> DataFrame:
+    """One wide sale row per order line whose order is stored.
+
+    The lines of :func:`sold_lines` get the buyer and the catalogue item (left
+    joins). No side is broadcast by hint: the planner and AQE choose from measured
+    sizes, so a growing user table falls back to a shuffle join by itself.
+    """
     buyers = users.select(
         F.col("id").alias("user_id"),
         F.col("gender").alias("_gender"),
@@ -53,7 +57,7 @@ def sale_detail(order_lines: DataFrame, orders: DataFrame, users: DataFrame, sku
         "birthday",
     )
     items = skus.select(F.col("id").alias("sku_id"), "sku_name", F.col("tm_id").alias("sku_tm_id"))
-    joined = lines.join(ords, "order_key").join(buyers, "user_id", "left").join(items, "sku_id", "left")
+    joined = sold_lines(order_lines, orders).join(buyers, "user_id", "left").join(items, "sku_id", "left")
     gender = F.upper(F.trim(F.col("_gender")))
     return joined.select(
         "order_detail_id", "order_id", "user_id", "sku_id",
@@ -158,13 +162,13 @@ def search_reply(matched: DataFrame, offset: int = 0, size: int = 10) -> DataFra
     )
 
 
-def province_sales(detail: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Units sold per province over all sale rows; 0 for provinces without sales.
+def province_sales(sold: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Units sold per province over all rows of :func:`sold_lines`; 0 for provinces without sales.
 
     Sale rows are reduced to one row per province id first, so the join sees
     at most one row per province on each side.
     """
-    units = detail.where(F.col("province_id").isNotNull()).groupBy("province_id").agg(F.sum("sku_num").alias("units"))
+    units = sold.where(F.col("province_id").isNotNull()).groupBy("province_id").agg(F.sum("sku_num").alias("units"))
     provs = provinces.select("id", "name", F.col("id").cast("string").alias("province_id"))
     joined = provs.join(units, "province_id", "left")
     return joined.select("id", "name", F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"))
