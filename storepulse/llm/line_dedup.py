@@ -181,7 +181,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_e
     """
     if "n_lines" in docs.columns or "n_dropped" in docs.columns:
         raise ValueError("docs already has n_lines or n_dropped")
-    slim = docs.select("doc_id", F.xxhash64("text").alias("doc"), "text")
+    slim = docs.select("doc_id", "text", F.xxhash64("text").alias("doc"))
     lines = (
         slim.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(F.btrim("text", F.lit(BLANK)) != "")
@@ -210,9 +210,11 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, chars_per_e
             out.append(("\n".join(kept), len(own), len(own) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(stay, docs.doc_id.eqNullSafe(stay.doc_id) & (F.xxhash64(docs.text) == stay.doc), "left")
     new = "_".join(["new", *docs.columns])  # no column has this name
-    result = joined.select(*[docs[c] for c in docs.columns if c != "text"], without(docs.text, stay.stay).alias(new))
+    # Keyed as above, so that a table of ids and texts is shuffled only once.
+    keyed = docs.withColumn(new, F.xxhash64("text"))
+    joined = keyed.join(stay, keyed.doc_id.eqNullSafe(stay.doc_id) & (keyed[new] == stay.doc), "left")
+    result = joined.select(*[keyed[c] for c in docs.columns if c != "text"], without(keyed.text, stay.stay).alias(new))
     parts = F.col(f"`{new}`")
     own = [parts["text"].alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     return result.select(*own, parts["n_lines"].alias("n_lines"), parts["n_dropped"].alias("n_dropped"))
