@@ -56,6 +56,8 @@ def archive_lines(spark: SparkSession, lines: DataFrame, archive: str) -> None:
 
 def archive_accepted(spark: SparkSession, acc: DataFrame, archive: str) -> None:
     rows = unstored(acc.select("line_id", "value", "log_date"), _archived(spark, archive), LINE_KEY, "log_date")
+    if rows.isEmpty():
+        return  # a text table without any partition could not be read again
     line = F.concat(F.lit('{"line_id":'), F.col("line_id").cast("string"), F.lit(',"log":'), F.col("value"), F.lit("}"))
     write_partitions(rows.select(line.alias("value"), "log_date"), archive, "log_date", "text")
 
