@@ -50,12 +50,21 @@ def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_lines(spark: SparkSession, lines: DataFrame, archive: str) -> None:
-    """Add the stamped accepted lines to the archive, each once."""
-    archive_accepted(spark, lg.accepted(lines), archive)
+    """Add the stamped accepted lines to the archive, each once; only lines that it lacks are parsed."""
+    dated = lines.withColumn("log_date", utc_date_of_instant("recv_ts"))
+    _archive(unstored(dated, _archived(spark, archive), LINE_KEY, "log_date", _archive_rows), archive)
 
 
 def archive_accepted(spark: SparkSession, acc: DataFrame, archive: str) -> None:
-    rows = unstored(acc.select("line_id", "value", "log_date"), _archived(spark, archive), LINE_KEY, "log_date")
+    """:func:`archive_lines` for lines already accepted and stamped."""
+    _archive(unstored(acc.select("line_id", "value", "log_date"), _archived(spark, archive), LINE_KEY, "log_date"), archive)
+
+
+def _archive_rows(lines: DataFrame) -> DataFrame:
+    return lg.accepted(lines).select("line_id", "value", "log_date")
+
+
+def _archive(rows: DataFrame, archive: str) -> None:
     if rows.isEmpty():
         return  # a text table without any partition could not be read again
     line = F.concat(F.lit('{"line_id":'), F.col("line_id").cast("string"), F.lit(',"log":'), F.col("value"), F.lit("}"))

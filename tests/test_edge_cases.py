@@ -72,6 +72,19 @@ def test_repair_of_a_day_without_startups_empties_it(spark, scratch):
     assert [r.log_date for r in dau.read_dau(spark, scratch + "/dau").collect()] == ["2026-03-06"]
 
 
+def test_archiving_again_parses_only_new_lines(spark, scratch, monkeypatch):
+    parsed = []
+    accepted = logs.accepted
+    monkeypatch.setattr(logs, "accepted", lambda rows: parsed.extend(r.line_id for r in rows.collect()) or accepted(rows))
+    first = lines(spark, ['{"a":1}', "no object", '{"a":2}'])
+    archive_lines(spark, first, scratch + "/archive")
+    parsed.clear()
+    more = lines(spark, ["", "", "", '{"a":3}']).where("line_id = 3")
+    archive_lines(spark, first.unionByName(more).unionByName(more), scratch + "/archive")
+    assert sorted(parsed) == [1, 3, 3]
+    assert sorted(r.line_id for r in read_archive(spark, scratch + "/archive").collect()) == [0, 2, 3]
+
+
 def test_day_reports_skip_other_days_in_the_scan(spark, small_dir):
     plan = reports.dau_hourly(spark, small_dir, "2026-03-05")._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ts," in plan and "LessThan(ts," in plan
