@@ -11,6 +11,7 @@ from storepulse.functions import jsonlog
 from storepulse.functions import orderfields as of
 from storepulse.functions.timefmt import log_date, log_hour
 from storepulse.operators import logs as lg
+from storepulse.operators.common import one_per_message
 
 
 def test_log_date_hour_is_zone_explicit(spark):
@@ -123,3 +124,11 @@ def test_dates_hold_in_every_session_zone(spark):
         assert df.select(of.create_date(F.col("ct"))).first()[0] == "2011-12-30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_messages_are_dealt_out_by_id_before_copies_are_dropped(spark):
+    log = spark.range(300_000).selectExpr("id % 200000 msg_id", "string(id % 200000) mid")
+    once = one_per_message(log)
+    assert once.count() == 200_000
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning(msg_id"):]
