@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.timefmt import log_date
 from storepulse.session import checkpoint_root
-from storepulse.sinks.keyed_table import read_keyed, unstored, write_partitions
+from storepulse.sinks.keyed_table import append_messages, read_keyed
 
 TOPICS = ("startup", "event")
 MESSAGE_KEY = ["partition", "offset"]
@@ -35,11 +35,10 @@ def read_bus(spark: SparkSession, folder: str, fmt: str = "parquet", options: di
 def land_batch(spark: SparkSession, records: DataFrame, work: str) -> None:
     """Append the messages that the raw tables don't hold yet, one table per topic and one folder per UTC date."""
     day = log_date(F.get_json_object("value", "$.ts").try_cast("bigint"))
-    dated = records.withColumn("log_date", F.coalesce(day, F.lit(UNDATED))).checkpoint(eager=True)
+    dated = records.withColumn("log_date", F.coalesce(day, F.lit(UNDATED)))
     for topic in TOPICS:
         rows = dated.where(F.col("topic") == topic).drop("topic")
-        stored = read_keyed(spark, f"{work}/{topic}", rows.schema)
-        write_partitions(unstored(rows, stored, MESSAGE_KEY, "log_date"), f"{work}/{topic}", "log_date")
+        append_messages(spark, rows, f"{work}/{topic}", MESSAGE_KEY, "log_date")
 
 
 def start_bus_landing(spark: SparkSession, source: str, work: str, available_now: bool = False, **bus):

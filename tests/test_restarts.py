@@ -12,7 +12,7 @@ from storepulse.plans.dau import read_dau
 from storepulse.sources import read_table
 from storepulse.streaming import dau as stream_dau
 from storepulse.streaming import scans
-from storepulse.streaming.bus import read_messages, start_bus_landing
+from storepulse.streaming.bus import land_batch, read_messages, start_bus_landing
 
 
 def run_collector(spark, source, work):
@@ -79,3 +79,17 @@ def test_bus_messages_land_once(spark, scratch):
     got = {tuple(r) for r in read_messages(spark, scratch + "/raw").collect()}
     dates = ("1970-01-01", "1970-01-02", "1970-01-01", "undated")
     assert got == {(t, p, o, d, v) for (t, p, o, v), d in zip(rows, dates)} and read_messages(spark, scratch + "/raw").count() == 4
+
+
+def test_landing_a_batch_joins_and_keeps_no_whole_messages(spark, scratch, monkeypatch):
+    """Made-up messages, each delivered twice."""
+    batch = spark.range(50).selectExpr("'event' topic", "int(id % 3) partition", "id offset", """'{"ts":5}' value""")
+    batch = batch.unionByName(batch)
+    moved = []
+    for step in ("checkpoint", "join"):
+        plain = getattr(type(batch), step)
+        monkeypatch.setattr(type(batch), step, lambda df, *a, plain=plain, **k: moved.extend(df.columns) or plain(df, *a, **k))
+    land_batch(spark, batch, scratch)
+    assert "value" not in moved and read_messages(spark, scratch).count() == 50
+    land_batch(spark, batch, scratch)
+    assert read_messages(spark, scratch).count() == 50
