dau_from_raw_logs: test log lines without parsing each body many times over

Symptom: reading rejects and first start-ups from raw collector lines took 9,579 CPU seconds a GB (JVM CPU 9,355), nearly all in the two scans of the lines.
Evidence: Spark moves filters on parsed fields below the parse and repeats it for each use of a field; the plan of the start-up filter parsed a body some twenty times.
Fix: rejects and accepted lines are told apart by one test, start-ups by one more on their type and device; lines whose text cannot hold the type "startup" are left out before parsing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1772 -> 401 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 102 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 11003 -> 1586 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 426 -> 49 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1956 -> 392 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 112 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,7 +4,12 @@ A body is accepted when it parses as exactly one JSON object. Spark's JSON
 parsers stop after the first value and ignore what follows, so the body is
 parsed inside brackets, where a second value shows, and inside braces as the
 value of a field. A body that closes one of the two itself and goes on, such
-as ``{"a":1}] more``, leaves the other open and so is no JSON.
+as ``{"a":1}] more``, leaves the other open and so is no JSON. Of several values,
+or none, one of the two makes no sense, so a body that parses in both ways is
+exactly one value.
+
+Filters on what is read from a body parse it again for each use of the parsed
+value in them, so the expressions here use their input as few times as possible.
 
 The reject reason, the topic, the stamped text and the decoded fields all read
 the value parsed inside brackets.
@@ -65,7 +70,7 @@ def with_numbers(text: Column) -> Column:
 
 
 def parse_wrapped(body: Column) -> Column:
-    """VARIANT array holding the top-level values of a body prepared by :func:`with_numbers_as_text`; null when not JSON."""
+    """VARIANT array holding the one value of a body prepared by :func:`with_numbers_as_text`; null when not JSON."""
     inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     closed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
     return F.when(closed, inside)
@@ -73,17 +78,15 @@ def parse_wrapped(body: Column) -> Column:
 
 def object_fields(wrapped: Column) -> Column:
     """The body's object as MAP<STRING, VARIANT>; null unless exactly one object."""
-    one_value = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
-    return F.when(one_value, F.try_variant_get(wrapped, "$[0]", OBJECT_TYPE))
+    return F.try_variant_get(wrapped, "$[0]", OBJECT_TYPE)
 
 
 def reject_reason(body: Column, wrapped: Column, fields: Column) -> Column:
     """Null for an accepted body, else why it is rejected."""
-    n_values = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
     return (
         F.when(body.isNull(), F.lit(REASON_NULL))
         .when(F.btrim(body, F.lit(WHITE_SPACE)) == "", F.lit(REASON_EMPTY))
-        .when(wrapped.isNull() | (n_values != 1), F.lit(REASON_NOT_JSON))
+        .when(wrapped.isNull(), F.lit(REASON_NOT_JSON))
         .when(fields.isNull(), F.lit(REASON_NOT_OBJECT))
     )
 
@@ -107,7 +110,5 @@ def field_text(fields: Column, name: str) -> Column:
 
 def topic_of(fields: Column) -> Column:
     """'startup' when field ``type`` is exactly the JSON string "startup", else 'event'."""
-    value = F.try_element_at(fields, F.lit("type"))
-    is_string = F.schema_of_variant(value) == F.lit("STRING")
-    is_startup = is_string & (F.try_variant_get(value, "$", "string") == F.lit("startup"))
-    return F.when(is_startup, F.lit("startup")).otherwise(F.lit("event"))
+    # No number, truth value, list or object has this text.
+    return F.when(field_text(fields, "type") == "startup", F.lit("startup")).otherwise(F.lit("event"))

@@ -35,14 +35,16 @@ def parsed_lines(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted(log_lines: DataFrame) -> DataFrame:
-    """Accepted lines with their ``topic``, receive ``log_date``, ``ts`` and stamped ``value``."""
-    return accepted_from_parsed(parsed_lines(log_lines))
+def accepted(log_lines: DataFrame, only_startups: bool = False) -> DataFrame:
+    """Accepted lines, or the start-ups among them, with their ``topic``, receive ``log_date``, ``ts`` and stamped ``value``."""
+    return accepted_from_parsed(parsed_lines(log_lines), only_startups)
 
 
-def accepted_from_parsed(parsed: DataFrame) -> DataFrame:
+def accepted_from_parsed(parsed: DataFrame, only_startups: bool = False) -> DataFrame:
     """:func:`accepted` over lines already passed through :func:`parsed_lines`."""
-    ok = parsed.where(F.col("reason").isNull())
+    fields = F.col("fields")
+    # Only an accepted line has a type, so a start-up needs no other test.
+    ok = parsed.where(jsonlog.topic_of(fields) == "startup" if only_startups else fields.isNotNull())
     return ok.select(
         "line_id",
         "recv_ts",
@@ -61,7 +63,7 @@ def rejects(log_lines: DataFrame) -> DataFrame:
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
     """:func:`rejects` over lines already passed through :func:`parsed_lines`."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "recv_ts", "body", "reason")
+    return parsed.where(F.col("fields").isNull()).select("line_id", "recv_ts", "body", "reason")
 
 
 def stamped(log_lines: DataFrame) -> DataFrame:
@@ -81,7 +83,9 @@ def _decoded(acc: DataFrame, names: list[str]) -> DataFrame:
 
 def startup_records(log_lines: DataFrame) -> DataFrame:
     """Start-up topic lines bound to the start-up record; ``ts`` is the receive time."""
-    return _decoded(accepted(log_lines).where(F.col("topic") == "startup"), STARTUP_RECORD)
+    # The type stands in the body as it is or with escapes; other lines need no parsing.
+    likely = log_lines.where(F.col("body").contains("startup") | F.col("body").contains("\\"))
+    return _decoded(accepted(likely, only_startups=True), STARTUP_RECORD)
 
 
 def event_records(log_lines: DataFrame) -> DataFrame:

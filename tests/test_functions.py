@@ -96,6 +96,27 @@ def test_parse_is_one_pass_over_variant(spark):
     assert spark.range(1).select(F.map_keys(fields)).first()[0] == ["a"]
 
 
+def test_filters_parse_a_body_as_few_times_as_they_can(spark):
+    """A body is parsed in two ways: once for each test of a filter, once more for the columns that are returned."""
+    lines = _lines(spark, ["{}"])
+    for rows, tests in ((lg.rejects(lines), 1), (lg.stamped(lines), 1), (lg.raw_startups(lines), 2)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(".parseJson(") <= 2 * tests + 3, tests  # the stamp's own number is parsed, too
+
+
+def test_startups_are_found_however_their_type_is_written(spark):
+    # Made-up bodies: an escaped type, a repeated one, and others that only mention the word.
+    bodies = [
+        r'{"type":"\u0073tartup","mid":"a"}', r'{"t\u0079pe":"startup","mid":"b"}', '{"type":"event","type":"startup","mid":"c"}',
+        '{"type":"startup","type":"event","mid":"d"}', '{"type":["startup"],"mid":"e"}', '{"type":{"startup":1},"mid":"f"}',
+        '{"type":"event","mid":"startup"}', '{"type":"startup","mid":"g"}]', '[{"type":"startup","mid":"h"}]',
+        '{"type":"startup","mid":"i"},{"type":"startup","mid":"j"}', '{"type":"startup","mid":null}', '{"type":"startup"}',
+        '{"type":"startup","mid":7.50}', '"startup"', "", None,
+    ]
+    got = [r["mid"] for r in lg.raw_startups(_lines(spark, bodies)).orderBy("line_id").collect()]
+    assert got == ["a", "b", "c", "7.50"]
+
+
 def test_numbers_keep_their_text(spark):
     body = (
         '{"type":"startup","mid":12345678901234567890123,"uid":1.10,"os":12345678.25e1,"ch":{"a":1e400,"b":[-0, 2.50]},'
