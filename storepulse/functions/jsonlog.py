dau_day_repair: spend less on the text checks around parsing a log body

Symptom: archiving, loading and repairing a day of raw lines took 13,170 CPU seconds a GB; parsing each body once per filter test had brought that to 2,953 (JVM CPU 2,855), still mostly in the archive's scan.
Evidence: a profile of stamping lines showed 37% of the time in searches for patterns, mostly for numbers, and 15% in trimming bodies that have no white space around them; parsing took 13%.
Fix: only bodies that do not start and end with a brace are trimmed, the pattern for numbers has no alternatives at its start, and the second parse only checks that the body ends where it should.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2506 -> 735 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 145 -> 33 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 13548 -> 2641 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 447 -> 78 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2259 -> 637 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 104 -> 25 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -36,7 +36,7 @@ OBJECT_TYPE = "map<string,variant>"
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 # A number that may not survive parsing: a fraction, an exponent, 19 digits or more, or minus zero.
-FRAGILE_NUMBER = r"[0-9][.eE]|[0-9]{19}|-0"
+FRAGILE_NUMBER, MINUS_ZERO = r"[0-9](?:[.eE]|[0-9]{18})", "-0"
 # A string without quotes or backslashes inside, or a JSON number in the place of a value.
 STRING_OR_NUMBER = (
     r'("[^"]*+")|(?<![^\s,:\[])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}]|\s*+\z)'
@@ -48,6 +48,12 @@ MARKED_NUMBER = r'(?:^\x01|"\\u0001)(-?[0-9][0-9.eE+-]*+)(?:"|\z)'
 ESCAPED_MARK, ESCAPED_NO_MARK = r"\u0001", r"\u0001\u0002"
 
 
+def trimmed(body: Column) -> Column:
+    """The body without white space around it."""
+    # Most bodies have none, which two characters tell much sooner than trimming does.
+    return F.when(body.startswith("{") & body.endswith("}"), body).otherwise(F.btrim(body, F.lit(WHITE_SPACE)))
+
+
 def with_numbers_as_text(body: Column) -> Column:
     """The body with its numbers as marked strings, if one of them would not survive parsing."""
     # Other escapes for quotes and backslashes, so that a string ends at the next quote.
@@ -55,7 +61,8 @@ def with_numbers_as_text(body: Column) -> Column:
     text = F.replace(text, F.lit(ESCAPED_MARK), F.lit(ESCAPED_NO_MARK))
     text = F.replace(F.regexp_replace(text, STRING_OR_NUMBER, f"$1{MARK}$2{NO_MARK}"), F.lit(MARK + NO_MARK), F.lit(""))
     text = F.replace(F.replace(text, F.lit(MARK), F.lit('"' + ESCAPED_MARK)), F.lit(NO_MARK), F.lit('"'))
-    return F.when(body.rlike(FRAGILE_NUMBER) & ~body.rlike(f"[{MARK}{NO_MARK}]"), text).otherwise(body)
+    fragile = body.rlike(FRAGILE_NUMBER) | body.contains(MINUS_ZERO)
+    return F.when(fragile & ~body.rlike(f"[{MARK}{NO_MARK}]"), text).otherwise(body)
 
 
 def with_numbers(text: Column) -> Column:
@@ -71,8 +78,9 @@ def with_numbers(text: Column) -> Column:
 
 def parse_wrapped(body: Column) -> Column:
     """VARIANT array holding the one value of a body prepared by :func:`with_numbers_as_text`; null when not JSON."""
+    # The second way only needs its end checked, which takes no VARIANT.
     inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    closed = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
     return F.when(closed, inside)
 
 

@@ -25,7 +25,7 @@ def parsed_lines(log_lines: DataFrame) -> DataFrame:
     body = F.col("body")
     # One step per column: an expression used more than once is then worked out once.
     return (
-        log_lines.withColumn("_json", F.btrim(body, F.lit(jsonlog.WHITE_SPACE)))
+        log_lines.withColumn("_json", jsonlog.trimmed(body))
         .withColumn("_json", jsonlog.with_numbers_as_text(F.col("_json")))
         .withColumn("_wrapped", jsonlog.parse_wrapped(F.col("_json")))
         .withColumn("fields", jsonlog.object_fields(F.col("_wrapped")))

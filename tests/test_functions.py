@@ -97,11 +97,11 @@ def test_parse_is_one_pass_over_variant(spark):
 
 
 def test_filters_parse_a_body_as_few_times_as_they_can(spark):
-    """A body is parsed in two ways: once for each test of a filter, once more for the columns that are returned."""
+    """A body is parsed once for each test of a filter and once more for the columns that are returned."""
     lines = _lines(spark, ["{}"])
     for rows, tests in ((lg.rejects(lines), 1), (lg.stamped(lines), 1), (lg.raw_startups(lines), 2)):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count(".parseJson(") <= 2 * tests + 3, tests  # the stamp's own number is parsed, too
+        assert plan.count(".parseJson(") <= tests + 2, tests  # the stamp's own number is parsed, too
 
 
 def test_startups_are_found_however_their_type_is_written(spark):
@@ -132,7 +132,7 @@ def test_numbers_keep_their_text(spark):
 
 def test_bad_numbers_stay_rejected_and_white_space_is_trimmed(spark):
     bad = ['{"a":01.5}', '{"a":1.}', '{"a":.5}', '{1.5 :2}', '{1.5}', '{"a" 1.5}', '{"a":1.5 2.5}', '{"a":+1.5}', '{"a":1.5,}', '{"a":--1.5}']
-    good = ['\x0c {"a":1.5}\t\x0b', '{"a":1.5}']
+    good = ['\x0c {"a":1.5}\t\x0b', '{"a":1.5}', '\x0b{"a":-0}', '{"a":1234567890123456789}\x0c']
     reasons = {r["body"]: r["reason"] for r in lg.rejects(_lines(spark, bad + good + ["\x0c"])).collect()}
     assert reasons == dict.fromkeys(bad, "not_json") | {"\x0c": "empty"}
 
