bus_land: leave a topic alone when a batch has no messages of it

Symptom: landing 4.5 million messages read 38.1 million rows and took 2,016 CPU seconds a GB.
Evidence: a batch with messages of one topic only was still compared, sampled and shuffled for the other one, and left an empty table that the next batch was then compared with, one more pass over all its messages.
Fix: a topic without messages in a batch is skipped before any of these steps, and gets no table until it has messages.
Effect: at 1 GB of input CPU 1591 -> 1276 s, shuffle 2.87 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 5.56 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8294 -> 6690 s, shuffle 17.30 -> 15.76 GB, spill 0.00 -> 0.00 GB, read 47.15 -> 33.12 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1596 -> 1305 s, shuffle 2.83 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 5.70 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -79,6 +79,9 @@ def append_messages(spark: SparkSession, batch: DataFrame, path: str, key: list[
     partition and key brings copies together and gives each partition folder few
     files, whatever its share of the rows. The batch is read more than once.
     """
+    # Otherwise an empty batch would be read for each step below, and leave an empty table to compare the next one with.
+    if batch.isEmpty():
+        return
     stored = read_keyed(spark, path, batch.schema)
     if stored is not None:
         present = stored.where(F.col(partition_col).isin(touched_partitions(batch, partition_col))).select(*key)

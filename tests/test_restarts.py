@@ -9,6 +9,7 @@ from compare import spark_rows
 from storepulse.operators.common import split_loads
 from storepulse.plans import activity, collector, orders
 from storepulse.plans.dau import read_dau
+from storepulse.sinks import keyed_table
 from storepulse.sources import read_table
 from storepulse.streaming import dau as stream_dau
 from storepulse.streaming import scans
@@ -93,3 +94,14 @@ def test_landing_a_batch_joins_and_keeps_no_whole_messages(spark, scratch, monke
     assert "value" not in moved and read_messages(spark, scratch).count() == 50
     land_batch(spark, batch, scratch)
     assert read_messages(spark, scratch).count() == 50
+
+
+def test_a_topic_without_messages_is_neither_stored_nor_compared(spark, scratch, monkeypatch):
+    """Made-up messages: a batch of one topic, then one of the other, then an empty one."""
+    compared = []
+    plain = keyed_table.touched_partitions
+    monkeypatch.setattr(keyed_table, "touched_partitions", lambda *a: compared.append(a) or plain(*a))
+    batch = spark.range(3).selectExpr("'startup' topic", "0 partition", "id offset", """'{"ts":5}' value""")
+    for messages in (batch, batch.withColumn("topic", F.lit("event")), batch.where("offset < 0")):
+        land_batch(spark, messages, scratch)
+    assert not compared and read_messages(spark, scratch).count() == 6
